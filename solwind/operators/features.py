@@ -162,3 +162,37 @@ def align_features(processed: DataFrame, sensor: DataFrame) -> DataFrame:
         .join(right, KEYS, "left")
         .select(*KEYS, "split", F.coalesce("sf_features", zeros).alias("sf_features"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the clean-readings expression.
+
+PHYSICS_RATIOS_SQL = """SELECT location_id, "timestamp",
+  CASE WHEN ghi_w_m2 > 10 THEN solar_power_kw / ghi_w_m2 ELSE 0.0 END AS ghi_solar_ratio,
+  solar_power_kw / greatest(solar_capacity_kw::DOUBLE, 1.0) AS solar_cap_util,
+  wind_power_kw / greatest(wind_capacity_kw::DOUBLE, 1.0) AS wind_cap_util FROM clean"""
+
+CALENDAR_FEATURES_SQL = """SELECT location_id, "timestamp", hour("timestamp")::INTEGER AS hour,
+  (isodow("timestamp") - 1)::INTEGER AS day_of_week, month("timestamp")::INTEGER AS month,
+  dayofyear("timestamp")::INTEGER AS day_of_year, (isodow("timestamp") - 1 >= 5)::INTEGER AS is_weekend
+  FROM clean"""
+
+SEASON_SQL = """SELECT location_id, "timestamp", (month("timestamp") % 12 // 3)::INTEGER AS season,
+  ['Winter', 'Spring', 'Summer', 'Autumn'][(month("timestamp") % 12 // 3) + 1] AS season_name FROM clean"""
+
+CYCLICAL_ENCODING_SQL = """SELECT location_id, "timestamp",
+  sin(2 * pi() * hour("timestamp") / 24.0) AS hour_sin, cos(2 * pi() * hour("timestamp") / 24.0) AS hour_cos,
+  sin(2 * pi() * month("timestamp") / 12.0) AS month_sin, cos(2 * pi() * month("timestamp") / 12.0) AS month_cos,
+  sin(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS dow_sin, cos(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS dow_cos
+  FROM clean"""
+
+DAY_FLAGS_SQL = """SELECT location_id, "timestamp",
+  (hour("timestamp") >= 6 AND hour("timestamp") < 18)::INTEGER AS is_daytime,
+  (hour("timestamp") >= 6 AND hour("timestamp") < 20)::INTEGER AS is_day FROM clean"""
+
+LOCATION_CODE_SQL = """SELECT location_id, (row_number() OVER (ORDER BY location_id) - 1)::INTEGER AS location_code
+  FROM (SELECT DISTINCT location_id FROM clean)"""
+
+DROP_INCOMPLETE_SQL = """SELECT "timestamp", location_id, latitude, solar_capacity_kw, wind_capacity_kw, ghi_w_m2,
+  ambient_temp_c, wind_speed_m_s, solar_power_kw, wind_power_kw, total_power_kw, anomaly, anomaly_type FROM clean
+  WHERE COLUMNS(* EXCLUDE (received_at)) IS NOT NULL"""

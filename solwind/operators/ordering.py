@@ -54,38 +54,52 @@ def global_prefix(df: DataFrame, order_cols: list, weight: Column | None = None,
     return out, running
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
-                    tie_break: list[str] | None = None, buckets: int | None = None) -> list:
-    """Exact linearly interpolated quantiles (position ``q * (n - 1)`` among
-    the sorted non-null values), as NumPy's default and DuckDB's
-    ``quantile_cont``.
+def grouped_exact_quantiles(df: DataFrame, value_col: str, probs: list[float],
+                            group_col: str | None = None, buckets: int | None = None) -> dict:
+    """Exact linearly interpolated quantiles (position ``q * (m - 1)`` among a
+    group's ``m`` sorted non-null values), as NumPy's default and DuckDB's
+    ``quantile_cont``, for a few groups of any size.
 
-    Spark's exact ``percentile`` holds every value of the group in one task;
-    here the values are range-partitioned (with ``tie_break`` columns so a
-    value shared by many rows still spreads over partitions), positions come
-    from :func:`global_prefix`, and only the rows at the needed positions are
-    read back.  Returns one float (or None) per probability.
+    Spark's exact ``percentile`` holds a whole group in one task; here the
+    values are range-partitioned (a row id breaks ties, so one value shared by
+    many rows still spreads over partitions), positions come from
+    :func:`global_prefix`, and only the rows at the needed positions are read
+    back.  Returns ``{group: [value per probability]}`` (key None without
+    ``group_col``); groups without values are absent.
     """
-    vals = df.filter(F.col(value_col).isNotNull())
-    keys = [value_col, *(tie_break or [])]
-    if not tie_break:
-        vals = vals.withColumn("_tb", F.monotonically_increasing_id())
-        keys = [value_col, "_tb"]
-    positioned, n = global_prefix(vals.select(*keys), keys, buckets=buckets)
-    if n == 0:
-        return [None for _ in probs]
-    wanted = {}
-    for q in probs:
-        pos = q * (n - 1)
-        lo = int(pos // 1)
-        hi = min(lo + 1, n - 1)
-        wanted[q] = (pos, lo, hi)
-    needed = sorted({p for _, lo, hi in wanted.values() for p in (lo, hi)})
-    got = {r["_prefix"]: r[value_col]
-           for r in positioned.filter(F.col("_prefix").isin(needed)).select("_prefix", value_col).collect()}
-    out = []
-    for q in probs:
-        pos, lo, hi = wanted[q]
-        a, b = got[lo], got[hi]
-        out.append(float(a + (b - a) * (pos - lo)))
+    group = F.col(group_col) if group_col else F.lit(None).cast("string")
+    vals = (df.filter(F.col(value_col).isNotNull())
+            .select(group.alias("_g"), F.col(value_col).cast("double").alias("_v"))
+            .withColumn("_tb", F.monotonically_increasing_id()))
+    positioned, _ = global_prefix(vals, ["_g", "_v", "_tb"], buckets=buckets)
+    spans = positioned.groupBy("_g").agg(F.min("_prefix").alias("start"),
+                                         F.count(F.lit(1)).alias("m")).collect()
+    plan, needed = {}, set()
+    for r in spans:
+        start, m = int(r["start"]), int(r["m"])
+        plan[r["_g"]] = (start, m)
+        for q in probs:
+            pos = q * (m - 1)
+            lo = int(pos // 1)
+            needed.update({start + lo, start + min(lo + 1, m - 1)})
+    if not needed:
+        return {}
+    got = {r["_prefix"]: r["_v"]
+           for r in positioned.filter(F.col("_prefix").isin(sorted(needed))).select("_prefix", "_v").collect()}
+    out = {}
+    for g, (start, m) in plan.items():
+        vals_q = []
+        for q in probs:
+            pos = q * (m - 1)
+            lo = int(pos // 1)
+            hi = min(lo + 1, m - 1)
+            a, b = got[start + lo], got[start + hi]
+            vals_q.append(float(a + (b - a) * (pos - lo)))
+        out[g] = vals_q
     return out
+
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], buckets: int | None = None) -> list:
+    """Exact quantiles of one column over the whole table; None when empty."""
+    got = grouped_exact_quantiles(df, value_col, probs, None, buckets)
+    return got.get(None, [None for _ in probs])

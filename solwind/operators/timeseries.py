@@ -221,3 +221,94 @@ def mask_and_impute(df: DataFrame, flag_col: str = "pred_anomaly", columns=TARGE
         after = F.expr(f"lead(`{c}`) IGNORE NULLS").over(w)
         filled[c] = F.coalesce(F.col(c), before, after)
     return masked.withColumns(filled)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the clean-readings expression.
+
+_W = 'OVER (PARTITION BY location_id ORDER BY "timestamp"'
+
+ABS_DELTA_SQL = f"""SELECT location_id, "timestamp",
+  coalesce(abs(solar_power_kw - lag(solar_power_kw) {_W})), 0.0) AS solar_delta,
+  coalesce(abs(wind_power_kw - lag(wind_power_kw) {_W})), 0.0) AS wind_delta,
+  coalesce(abs(ghi_w_m2 - lag(ghi_w_m2) {_W})), 0.0) AS ghi_delta FROM clean"""
+
+SENSOR_ROLLING_SQL = f"""SELECT location_id, "timestamp",
+  coalesce(stddev_samp(solar_power_kw) {_W} ROWS 5 PRECEDING), 0.0) AS solar_power_kw_rstd6,
+  coalesce(stddev_samp(wind_power_kw) {_W} ROWS 5 PRECEDING), 0.0) AS wind_power_kw_rstd6,
+  coalesce(stddev_samp(ghi_w_m2) {_W} ROWS 5 PRECEDING), 0.0) AS ghi_w_m2_rstd6,
+  coalesce(avg(solar_power_kw) {_W} ROWS 5 PRECEDING), 0.0) AS solar_power_kw_rmean6,
+  coalesce(avg(wind_power_kw) {_W} ROWS 5 PRECEDING), 0.0) AS wind_power_kw_rmean6,
+  coalesce(avg(ghi_w_m2) {_W} ROWS 5 PRECEDING), 0.0) AS ghi_w_m2_rmean6 FROM clean"""
+
+STUCK_FLAGS_SQL = f"""SELECT location_id, "timestamp",
+  CASE WHEN sum(ds) {_W} ROWS 2 PRECEDING) < 0.01 THEN 1.0 ELSE 0.0 END AS solar_zero_delta,
+  CASE WHEN sum(dw) {_W} ROWS 2 PRECEDING) < 0.01 THEN 1.0 ELSE 0.0 END AS wind_zero_delta
+  FROM (SELECT *, abs(solar_power_kw - lag(solar_power_kw) {_W})) AS ds,
+               abs(wind_power_kw - lag(wind_power_kw) {_W})) AS dw FROM clean)"""
+
+HOURLY_GRID_CTE = """grid AS (
+  SELECT g."timestamp", g.location_id, c.latitude, c.solar_capacity_kw, c.wind_capacity_kw, c.ghi_w_m2,
+         c.ambient_temp_c, c.wind_speed_m_s, c.solar_power_kw, c.wind_power_kw, c.total_power_kw,
+         c.anomaly, c.anomaly_type, CASE WHEN c.location_id IS NULL THEN 1 ELSE 0 END::INTEGER AS is_inserted
+  FROM (SELECT location_id, unnest(generate_series(min("timestamp"), max("timestamp"), INTERVAL 1 HOUR)) AS "timestamp"
+        FROM clean GROUP BY location_id) g
+  LEFT JOIN clean c ON c.location_id = g.location_id AND c."timestamp" = g."timestamp")"""
+
+HOURLY_GRID_SQL = "SELECT * FROM grid"
+
+FFILL_CTE = f"""ffilled AS (
+  SELECT * REPLACE (
+    last_value(solar_power_kw IGNORE NULLS) {_W} ROWS 3 PRECEDING) AS solar_power_kw,
+    last_value(wind_power_kw IGNORE NULLS) {_W} ROWS 3 PRECEDING) AS wind_power_kw,
+    last_value(total_power_kw IGNORE NULLS) {_W} ROWS 3 PRECEDING) AS total_power_kw)
+  FROM grid)"""
+
+FFILL_LIMITED_SQL = 'SELECT location_id, "timestamp", solar_power_kw, wind_power_kw, total_power_kw FROM ffilled'
+
+
+def _interp_sql(c: str) -> str:
+    prev_t = f"last_value(CASE WHEN {c} IS NOT NULL THEN epoch(\"timestamp\") END IGNORE NULLS) {_W} ROWS UNBOUNDED PRECEDING)"
+    prev_v = f"last_value({c} IGNORE NULLS) {_W} ROWS UNBOUNDED PRECEDING)"
+    next_t = (f"first_value(CASE WHEN {c} IS NOT NULL THEN epoch(\"timestamp\") END IGNORE NULLS) {_W} "
+              f"ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)")
+    next_v = f"first_value({c} IGNORE NULLS) {_W} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    line = f"{prev_v} + ({next_v} - {prev_v}) * (epoch(\"timestamp\") - {prev_t}) / ({next_t} - {prev_t})"
+    return f"coalesce({c}, CASE WHEN {prev_v} IS NOT NULL AND {next_v} IS NOT NULL THEN {line} END, {prev_v}, {next_v}) AS {c}"
+
+
+INTERPOLATED_CTE = ("interpolated AS (SELECT * REPLACE (" + ", ".join(_interp_sql(c) for c in TARGETS)
+                    + ") FROM ffilled)")
+
+INTERPOLATE_TIME_SQL = 'SELECT location_id, "timestamp", solar_power_kw, wind_power_kw, total_power_kw FROM interpolated'
+
+FILL_GAPS_SQL = "SELECT * FROM interpolated"
+
+OBSERVED_FILLED_CTE = "observed AS (SELECT * EXCLUDE (is_inserted) FROM interpolated WHERE is_inserted = 0)"
+
+LAG_FEATURES_SQL = ('SELECT location_id, "timestamp", '
+                    + ", ".join(f"lag({c}, {k}) {_W}) AS {c}_lag{k}" for c in LAG_SOURCE_COLUMNS for k in LAGS)
+                    + " FROM observed")
+
+
+def _roll_parts_sql(c: str, n: int) -> str:
+    frame = f"{_W} ROWS {n - 1} PRECEDING)"
+    return (f"sum({c}::DECIMAL(38,10)) {frame} * 10000 AS {c}_{n}_t, count({c}) {frame} AS {c}_{n}_n, "
+            f"round_even(coalesce(stddev_samp({c}) {frame}, 0.0), 4) AS {c}_roll{n}h_std")
+
+
+def _roll_mean_sql(c: str, n: int) -> str:
+    # Exact half-even rounding of t / n: the quotient q, then the remainder
+    # decides, so a mean exactly on a tie is not left to double rounding.
+    t, k = f"{c}_{n}_t", f"{c}_{n}_n"
+    q = f"floor({t}::DOUBLE / {k})"
+    r = f"({t} - ({q})::DECIMAL(38,10) * {k})"
+    return (f"CASE WHEN {k} = 0 THEN NULL WHEN 2 * {r} > {k} THEN {q} + 1 "
+            f"WHEN 2 * {r} = {k} THEN {q} + abs({q}::BIGINT % 2) ELSE {q} END / 10000.0 AS {c}_roll{n}h_mean")
+
+
+ROLLING_FEATURES_SQL = ('SELECT location_id, "timestamp", '
+                        + ", ".join(f"{_roll_mean_sql(c, n)}, {c}_roll{n}h_std" for c in TARGETS for n in ROLLING_WINDOWS)
+                        + ' FROM (SELECT location_id, "timestamp", '
+                        + ", ".join(_roll_parts_sql(c, n) for c in TARGETS for n in ROLLING_WINDOWS)
+                        + " FROM observed)")

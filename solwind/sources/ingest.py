@@ -167,3 +167,41 @@ def reading_columns_only(df: DataFrame) -> DataFrame:
 
 def counts_as_json(counts: dict) -> str:
     return json.dumps(counts, sort_keys=True)
+
+
+# Reference SQL (DuckDB dialect, raw tables as views named after them) for
+# the clean readings table, as a common table expression named ``clean``.
+CLEAN_READINGS_CTE = """
+clean AS (
+  SELECT "timestamp", location_id, latitude, solar_capacity_kw, wind_capacity_kw, ghi_w_m2,
+         ambient_temp_c, wind_speed_m_s, solar_power_kw, wind_power_kw, total_power_kw,
+         anomaly, anomaly_type, received_at
+  FROM (
+    SELECT n.*, row_number() OVER (PARTITION BY location_id, "timestamp" ORDER BY received_at DESC) AS rn
+    FROM (
+      SELECT "timestamp", upper(trim(location_id)) AS location_id,
+             CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+             solar_capacity_kw, wind_capacity_kw,
+             CASE WHEN isnan(ghi_w_m2) THEN NULL ELSE ghi_w_m2 END AS ghi_w_m2,
+             CASE WHEN isnan(ambient_temp_c) THEN NULL ELSE ambient_temp_c END AS ambient_temp_c,
+             CASE WHEN isnan(wind_speed_m_s) THEN NULL ELSE wind_speed_m_s END AS wind_speed_m_s,
+             CASE WHEN isnan(solar_power_kw) THEN NULL ELSE solar_power_kw END AS solar_power_kw,
+             CASE WHEN isnan(wind_power_kw) THEN NULL ELSE wind_power_kw END AS wind_power_kw,
+             CASE WHEN isnan(total_power_kw) THEN NULL ELSE total_power_kw END AS total_power_kw,
+             anomaly, anomaly_type, received_at
+      FROM readings
+    ) n
+    WHERE location_id IN (SELECT upper(trim(location_id)) FROM sites)
+      AND date_trunc('hour', "timestamp") = "timestamp"
+  ) ranked
+  WHERE rn = 1
+)
+"""
+
+CLEAN_READINGS_SQL = "WITH " + CLEAN_READINGS_CTE + " SELECT * FROM clean"
+
+
+def with_clean(body: str, *ctes: str) -> str:
+    """Prefix a reference query with the clean-readings expression."""
+    extra = "".join(", " + c for c in ctes)
+    return "WITH " + CLEAN_READINGS_CTE + extra + " " + body
