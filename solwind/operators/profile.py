@@ -127,15 +127,15 @@ def site_summary(clean: DataFrame) -> DataFrame:
     return clean.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("anomaly") == 1).alias("anomalies"),
-        F.avg(F.col("anomaly").cast("decimal(12,0)")).alias("_rate"),
+        F.avg(F.col("anomaly").cast("double")).alias("_flag"),
         _exact_avg("solar_power_kw").alias("_solar"),
         _exact_avg("wind_power_kw").alias("_wind"),
     ).select(
         "location_id", "rows", "anomalies",
-        F.bround("_rate", 3).cast("double").alias("anomaly_rate"),
+        round_half_even(F.col("anomalies") / F.col("rows"), 3).alias("anomaly_rate"),
         F.bround("_solar", 3).cast("double").alias("mean_solar_kw"),
         F.bround("_wind", 3).cast("double").alias("mean_wind_kw"),
-        F.bround("_rate", 3).cast("double").alias("mean_flag"),
+        round_half_even("_flag", 3).alias("mean_flag"),
     )
 
 
@@ -287,10 +287,10 @@ DATASET_MANIFEST_SQL = """SELECT count(*)::BIGINT AS total_rows, list_sort(list(
 
 SITE_SUMMARY_SQL = """SELECT location_id, count(*)::BIGINT AS rows,
   count(*) FILTER (WHERE anomaly = 1)::BIGINT AS anomalies,
-  round_even(avg(anomaly::DECIMAL(12,0)), 3) AS anomaly_rate,
+  round_even(count(*) FILTER (WHERE anomaly = 1)::DOUBLE / count(*) * 1000, 0) / 1000 AS anomaly_rate,
   round_even(avg(solar_power_kw::DECIMAL(28,10)), 3) AS mean_solar_kw,
   round_even(avg(wind_power_kw::DECIMAL(28,10)), 3) AS mean_wind_kw,
-  round_even(avg(anomaly::DECIMAL(12,0)), 3) AS mean_flag
+  round_even(avg(anomaly::DOUBLE) * 1000, 0) / 1000 AS mean_flag
   FROM clean GROUP BY location_id"""
 
 SORTED_PREVIEW_SQL = """SELECT *, row_number() OVER (ORDER BY location_id, "timestamp")::INTEGER AS rank

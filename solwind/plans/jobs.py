@@ -22,6 +22,7 @@ from solwind.operators.scaling import scaler_fit as fit_scaler
 from solwind.operators.scaling import scaler_frame
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
+from solwind.sources import corrections as corr
 from solwind.sources.ingest import CLEAN_READINGS_SQL, read_clean, with_clean
 from solwind.sources.tables import read_table
 
@@ -39,6 +40,12 @@ def ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(spark, tables_dir)
 
 
+def merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean readings with the correction deliveries applied."""
+    return corr.merge_corrections(_clean(spark, tables_dir), read_table(spark, tables_dir, "reading_corrections"),
+                                  read_table(spark, tables_dir, "sites"))
+
+
 def simulate_site_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pw.simulate_site_power(read_table(spark, tables_dir, "weather"), read_table(spark, tables_dir, "sites"))
 
@@ -299,6 +306,7 @@ _GRID = ts.HOURLY_GRID_CTE
 _FILLED = (ts.HOURLY_GRID_CTE, ts.FFILL_CTE, ts.INTERPOLATED_CTE)
 
 INGEST_READINGS_SQL = CLEAN_READINGS_SQL
+MERGE_CORRECTIONS_SQL = with_clean(corr.MERGE_CORRECTIONS_BODY, corr.MERGED_CTE)
 LOAD_PROFILE_SQL = with_clean(pf.LOAD_PROFILE_SQL)
 DATASET_MANIFEST_SQL = with_clean(pf.DATASET_MANIFEST_SQL)
 SUMMARY_STATS_SQL = with_clean(pf.SUMMARY_STATS_SQL)
@@ -337,6 +345,7 @@ FAULT_PLAN_SQL = with_clean(flt.FAULT_PLAN_SQL)
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
+    "merge_corrections": MERGE_CORRECTIONS_SQL,
     "load_profile": LOAD_PROFILE_SQL,
     "dataset_manifest": DATASET_MANIFEST_SQL,
     "summary_stats": SUMMARY_STATS_SQL,
