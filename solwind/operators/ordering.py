@@ -103,3 +103,32 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float], buckets:
     """Exact quantiles of one column over the whole table; None when empty."""
     got = grouped_exact_quantiles(df, value_col, probs, None, buckets)
     return got.get(None, [None for _ in probs])
+
+
+def global_running_sums(df: DataFrame, order: list, weights: dict, buckets: int | None = None) -> DataFrame:
+    """Add ``{name}_cum``: the running sum of each weight over all rows up to
+    and including each row in ``order`` (a list of sort expressions that
+    identifies rows uniquely).
+
+    As :func:`global_prefix`, in two levels: range partitions total their
+    rows, the driver turns the per-partition totals (one row per partition)
+    into offsets, and each partition runs its own window.
+    """
+    n_buckets = _bucket_count(df, buckets)
+    ranged = cut_lineage(
+        df.withColumns({f"_w_{k}": v for k, v in weights.items()})
+        .repartitionByRange(n_buckets, *order)
+        .withColumn("_bucket", F.spark_partition_id())
+    )
+    totals = {r["_bucket"]: r for r in ranged.groupBy("_bucket").agg(
+        *[F.sum(f"_w_{k}").alias(k) for k in weights]).collect()}
+    cols = {}
+    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for k in weights:
+        offsets, running = [], 0
+        for b in range(max(totals.keys(), default=-1) + 1):
+            offsets.append(running)
+            running += (totals[b][k] or 0) if b in totals else 0
+        offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_bucket") + 1)
+        cols[f"{k}_cum"] = F.sum(f"_w_{k}").over(w) + offset_col
+    return ranged.withColumns(cols).drop("_bucket", *[f"_w_{k}" for k in weights])

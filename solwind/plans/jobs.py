@@ -9,7 +9,7 @@ lazily on it, so Catalyst plans each job as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solwind.operators import faults as flt
@@ -20,6 +20,9 @@ from solwind.operators import splits as sp
 from solwind.operators import timeseries as ts
 from solwind.operators.scaling import scaler_fit as fit_scaler
 from solwind.operators.scaling import scaler_frame
+from solwind.operators import detection_metrics as dm
+from solwind.operators.iforest import score_forest
+from solwind.plans import detection as det
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
 from solwind.sources import corrections as corr
@@ -296,6 +299,91 @@ def inject_noise_burst(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flt.inject_stage(_clean(spark, tables_dir), "noise_burst")
 
 
+# --------------------------------------------------------------------------
+# Anomaly detection and its quality
+
+
+def _detection(spark: SparkSession, tables_dir: str):
+    return det.cached_detection(spark, tables_dir, lambda: _clean(spark, tables_dir))
+
+
+def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored and flagged test rows of the tuned isolation forest."""
+    return _detection(spark, tables_dir).test_scored.select(
+        *KEYS, "anomaly", "anomaly_type", "anomaly_score", "pred_anomaly")
+
+
+def contamination_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _detection(spark, tables_dir).sweep
+
+
+def iforest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _detection(spark, tables_dir).forest.nodes
+
+
+def iforest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _detection(spark, tables_dir)
+    return score_forest(run.vectors.select(*KEYS, "features"), run.forest)
+
+
+def contamination_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _detection(spark, tables_dir)
+    scored = score_forest(run.vectors.select(*KEYS, "features"), run.forest)
+    return det.flag(scored, run.threshold)
+
+
+def detection_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.detection_outcome(detect_anomalies(spark, tables_dir)).select(
+        *KEYS, "anomaly", "pred_anomaly", "outcome")
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.confusion_matrix(detect_anomalies(spark, tables_dir))
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.classification_report(detect_anomalies(spark, tables_dir))
+
+
+def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.pr_curve(detect_anomalies(spark, tables_dir)).select("threshold", "precision", "recall")
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.average_precision(detect_anomalies(spark, tables_dir))
+
+
+def site_detection_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.site_detection_metrics(detect_anomalies(spark, tables_dir))
+
+
+def site_f1_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.site_f1_ranking(dm.site_detection_metrics(detect_anomalies(spark, tables_dir)))
+
+
+def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.score_histogram(detect_anomalies(spark, tables_dir))
+
+
+def score_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dm.score_box_stats(detect_anomalies(spark, tables_dir))
+
+
+def anomaly_timeline(spark: SparkSession, tables_dir: str, site: str | None = None) -> DataFrame:
+    scored = detect_anomalies(spark, tables_dir)
+    clean = _clean(spark, tables_dir).select(*KEYS, "solar_power_kw")
+    return dm.anomaly_timeline(scored.join(clean, KEYS, "left"), site)
+
+
+def best_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best contamination of the tuning sweep (highest F1)."""
+    sweep = _detection(spark, tables_dir).sweep
+    ranked = sweep.select(
+        F.row_number().over(Window.orderBy("contamination")).cast("int").alias("position"),
+        F.format_number("contamination", 2).alias("candidate"), F.col("f1").alias("value"))
+    return dm.best_by_metric(ranked)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above whose result can be
 # stated in SQL, composed from the constants beside each operator.  The raw
