@@ -22,7 +22,11 @@ from solwind.operators.scaling import scaler_fit as fit_scaler
 from solwind.operators.scaling import scaler_frame
 from solwind.operators import detection_metrics as dm
 from solwind.operators.iforest import score_forest
+from solwind.operators import forecast_metrics as fm
+from solwind.operators import lstm
+from solwind.operators import sequences as sq
 from solwind.plans import detection as det
+from solwind.plans import forecasting as fc
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
 from solwind.sources import corrections as corr
@@ -384,6 +388,86 @@ def best_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dm.best_by_metric(ranked)
 
 
+# --------------------------------------------------------------------------
+# Cleaning and forecasting
+
+
+def _experiment(spark: SparkSession, tables_dir: str):
+    return fc.cached_experiment(spark, tables_dir, lambda: _clean(spark, tables_dir),
+                                lambda: _detection(spark, tables_dir))
+
+
+def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pp.preprocess(_clean(spark, tables_dir)).scaled
+
+
+def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    return fx.align_features(pp.preprocess(clean).scaled, fx.sensor_features(clean))
+
+
+def mask_and_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _experiment(spark, tables_dir).cleaned.select(*KEYS, "split", *TARGETS, "pred_anomaly")
+
+
+def sequence_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sq.sequence_windows(_processed(spark, tables_dir))
+
+
+def sample_n(spark: SparkSession, tables_dir: str, n: int = 40_000, seed: int = 42) -> DataFrame:
+    """Keys of at most n training windows, drawn by seeded hash."""
+    steps = sq.numbered_steps(_processed(spark, tables_dir))
+    return sq.sample_window_keys(steps, "train", n, seed).select(*sq.WINDOW_KEYS)
+
+
+def epoch_batches(spark: SparkSession, tables_dir: str, epochs: int = 15, seed: int = 42,
+                  shards: int = 1) -> DataFrame:
+    keys = sample_n(spark, tables_dir, seed=seed)
+    return sp.epoch_batches(keys, epochs, seed, shards)
+
+
+def lstm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the forecaster trained on the raw splits."""
+    return lstm.weights_frame(spark, _experiment(spark, tables_dir).fit_raw.params)
+
+
+def lstm_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _experiment(spark, tables_dir).forecasts.filter(F.col("model") == "raw").select(
+        *KEYS, "target", "actual", "predicted")
+
+
+def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fc.history_frame(spark, _experiment(spark, tables_dir))
+
+
+def _forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.forecast_metrics(_experiment(spark, tables_dir).forecasts)
+
+
+def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _forecast_metrics(spark, tables_dir)
+
+
+def residual_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.residual_distribution(_experiment(spark, tables_dir).forecasts)
+
+
+def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.forecast_vs_actual(_experiment(spark, tables_dir).forecasts)
+
+
+def forecast_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.forecast_improvement(_forecast_metrics(spark, tables_dir))
+
+
+def average_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.average_improvement(_forecast_metrics(spark, tables_dir))
+
+
+def cleaning_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fm.experiment_table(_forecast_metrics(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above whose result can be
 # stated in SQL, composed from the constants beside each operator.  The raw
