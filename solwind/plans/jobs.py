@@ -9,6 +9,8 @@ lazily on it, so Catalyst plans each job as a whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ from solwind.operators import lstm
 from solwind.operators import sequences as sq
 from solwind.plans import detection as det
 from solwind.plans import forecasting as fc
+from solwind.plans import reports as rp
+from solwind.plans import retrain as rt
+from solwind.session import scratch_path
+from solwind.sources import model_store as ms
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
 from solwind.sources import corrections as corr
@@ -325,15 +331,28 @@ def iforest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _detection(spark, tables_dir).forest.nodes
 
 
+def _all_vectors(spark: SparkSession, tables_dir: str, run) -> DataFrame:
+    """Feature vectors of every clean row (missing features as 0)."""
+    return fx.feature_vector(fx.sensor_features(_clean(spark, tables_dir), run.codes), keep=())
+
+
 def iforest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every clean row under the fitted forest."""
     run = _detection(spark, tables_dir)
-    return score_forest(run.vectors.select(*KEYS, "features"), run.forest)
+    return score_forest(_all_vectors(spark, tables_dir, run), run.forest)
 
 
 def contamination_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores and flags of every clean row (threshold from the fitting rows)."""
+    run = _detection(spark, tables_dir)
+    return det.flag(score_forest(_all_vectors(spark, tables_dir, run), run.forest), run.threshold)
+
+
+def detector_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows scored by a forest refitted every six months on the 90 days
+    before, with the tuned contamination."""
     run = _detection(spark, tables_dir)
-    scored = score_forest(run.vectors.select(*KEYS, "features"), run.forest)
-    return det.flag(scored, run.threshold)
+    return rt.retrain_and_score(_clean(spark, tables_dir), contamination=run.contamination)
 
 
 def detection_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,6 +487,56 @@ def cleaning_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fm.experiment_table(_forecast_metrics(spark, tables_dir))
 
 
+# --------------------------------------------------------------------------
+# Stored models and reports
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaler, forest and forecaster weights written as tables, read back,
+    one row per stored item."""
+    folder = scratch_path(spark, "models")
+    clean = _clean(spark, tables_dir)
+    run = _detection(spark, tables_dir)
+    exp = _experiment(spark, tables_dir)
+    prep = pp.preprocess(clean)
+    paths = {k: os.path.join(folder, k) for k in ("scaler", "detector", "weights")}
+    ms.save_scaler(scaler_frame(spark, prep.scaler), paths["scaler"])
+    ms.save_detector(spark, run.forest, run.threshold, run.contamination, run.codes, paths["detector"])
+    ms.save_weights(spark, exp.fit_raw.params, paths["weights"])
+    return ms.stored_items(spark, paths["scaler"], paths["detector"], paths["weights"])
+
+
+def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every descriptive table from one read of the readings, as (table,
+    row-as-JSON) rows; the tables are also written as Parquet."""
+    tables = rp.eda_tables(rp.readings_for_report(read_table(spark, tables_dir, "readings")))
+    rp.write_tables(tables, scratch_path(spark, "eda-report"))
+    return rp.as_documents(tables)
+
+
+def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary, detector and forecast reports as JSON documents, written
+    one file per report."""
+    clean = _clean(spark, tables_dir)
+    run = _detection(spark, tables_dir)
+    exp = _experiment(spark, tables_dir)
+    metrics = fm.forecast_metrics(exp.forecasts)
+    forecast = {
+        "metrics": {f"{r['model']}/{r['target']}": {k: r[k] for k in ("mae", "rmse", "mape")}
+                    for r in metrics.collect()},
+        "improvement": {f"{r['kind']}/{r['metric']}": r["improvement_pct"]
+                        for r in fm.average_improvement(metrics).collect()},
+        "history": [r.asDict() for r in fc.history_frame(spark, exp).collect()],
+    }
+    docs = rp.report_documents(spark, {
+        "summary": rp.summary_document(pf.summary_stats(clean)),
+        "detector": det.detection_report(run),
+        "forecast": forecast,
+    })
+    rp.write_reports(docs, scratch_path(spark, "reports"))
+    return docs
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above whose result can be
 # stated in SQL, composed from the constants beside each operator.  The raw
