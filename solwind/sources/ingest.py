@@ -7,10 +7,11 @@ re-sends of a key with corrected values.  The clean table holds one row per
 be placed (unknown site, off-hour timestamp) go to a quarantine table with a
 reason instead of being silently dropped.
 
-Layout: the de-duplication shuffles by ``location_id`` alone.  That keeps a
-whole site in one partition, so every later per-site window reuses this
-exchange, and a site is bounded by the hours in the time span, so a large
-plant with many sites does not skew it.
+Layout: the de-duplication is a partial aggregate on (location_id,
+timestamp), so repeated deliveries collapse before the shuffle and no key or
+site concentrates in one task.  Per-site windows then shuffle the clean rows
+by ``location_id``; a site is bounded by the hours in the time span, so a
+large plant with many sites does not skew them.
 """
 
 from __future__ import annotations
@@ -72,17 +73,16 @@ def latest_per_key(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (location_id, timestamp): the one with the latest
     ``received_at``.
 
-    ``df`` is repartitioned by ``location_id`` first, so the aggregate and all
-    later per-site windows share one exchange.  Ties on ``received_at`` are
-    identical rows; the struct maximum still breaks them deterministically.
+    A plain grouped maximum of a struct led by ``received_at``: the partial
+    aggregate collapses repeated deliveries of a key before the shuffle, so a
+    key sent many times costs one row per task, and the shuffle on both key
+    columns spreads a large site over many tasks.  Ties on ``received_at``
+    are identical rows; the struct maximum still breaks them
+    deterministically.
     """
     value_cols = [c for c in columns if c not in ("location_id", "timestamp", "received_at")]
     packed = F.struct(F.col("received_at"), *[F.col(c) for c in value_cols]).alias("_best")
-    best = (
-        df.repartition("location_id")
-        .groupBy("location_id", "timestamp")
-        .agg(F.max(packed).alias("_best"))
-    )
+    best = df.groupBy("location_id", "timestamp").agg(F.max(packed).alias("_best"))
     return best.select(
         *[
             F.col(f"_best.{c}").alias(c) if c not in ("location_id", "timestamp") else F.col(c)
