@@ -583,6 +583,14 @@ FILL_GAPS_SQL = with_clean(ts.FILL_GAPS_SQL, *_FILLED)
 LAG_FEATURES_SQL = with_clean(ts.LAG_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_CTE)
 ROLLING_FEATURES_SQL = with_clean(ts.ROLLING_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_CTE)
 FAULT_PLAN_SQL = with_clean(flt.FAULT_PLAN_SQL)
+_COMPLETE = (*_FILLED, ts.OBSERVED_FILLED_CTE, pp.COMPLETE_CTE)
+_POSITIONED = (*_COMPLETE, pp.POSITIONAL_CTE)
+POSITIONAL_SPLIT_SQL = with_clean(pp.POSITIONAL_SPLIT_SQL, *_POSITIONED)
+CHRONOLOGICAL_SPLIT_SQL = with_clean(pp.CHRONOLOGICAL_SPLIT_SQL, *_COMPLETE)
+UNION_SPLITS_SQL = with_clean(pp.UNION_SPLITS_SQL, *_POSITIONED)
+SCALER_FIT_SQL = with_clean(pp.SCALER_FIT_SQL, *_POSITIONED, pp.SCALER_CTE)
+STANDARD_SCALE_SQL = with_clean(pp.STANDARD_SCALE_SQL, *_POSITIONED, pp.SCALER_CTE)
+FEATURE_MANIFEST_SQL = with_clean(pp.FEATURE_MANIFEST_SQL, *_POSITIONED)
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -622,4 +630,10 @@ REFERENCE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_features": ROLLING_FEATURES_SQL,
     "fault_plan": FAULT_PLAN_SQL,
+    "positional_split": POSITIONAL_SPLIT_SQL,
+    "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
+    "union_splits": UNION_SPLITS_SQL,
+    "scaler_fit": SCALER_FIT_SQL,
+    "standard_scale": STANDARD_SCALE_SQL,
+    "feature_manifest": FEATURE_MANIFEST_SQL,
 }

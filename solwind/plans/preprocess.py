@@ -67,3 +67,51 @@ def preprocess(clean: DataFrame, split: str = "positional") -> Preprocessed:
     params = collect_scaler(scaler_fit(with_split))
     scaled = standard_scale(with_split, {c: params[c] for c in SCALED_COLUMNS})
     return Preprocessed(unscaled=with_split, scaled=scaled, scaler=params)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).  ``complete`` holds the keys of the
+# processed rows that survive the drop of incomplete rows: observed rows with
+# filled targets where no reading column and no lag is null (rolling means
+# are defined whenever the current target is, and rolling deviations default
+# to 0).  It builds on the clean, grid, fill and observed expressions.
+
+_LAG_CHECKS = " AND ".join(
+    f'lag({c}, {k}) OVER (PARTITION BY location_id ORDER BY "timestamp") IS NOT NULL'
+    for c in LAG_SOURCE_COLUMNS for k in LAGS)
+
+COMPLETE_CTE = ("complete AS (SELECT * FROM observed QUALIFY " + _LAG_CHECKS + " AND "
+                + " AND ".join(f"{c} IS NOT NULL" for c in READING_COLUMNS) + ")")
+
+POSITIONAL_CTE = """positioned AS (
+  SELECT *, CASE WHEN i < floor(n * 0.70::DOUBLE) THEN 'train' WHEN i < floor(n * 0.85::DOUBLE) THEN 'val'
+                 ELSE 'test' END AS split
+  FROM (SELECT *, row_number() OVER (ORDER BY location_id, "timestamp") - 1 AS i, count(*) OVER () AS n
+        FROM complete))"""
+
+POSITIONAL_SPLIT_SQL = 'SELECT location_id, "timestamp", split FROM positioned'
+
+CHRONOLOGICAL_SPLIT_SQL = """SELECT location_id, "timestamp",
+  CASE WHEN i < floor(m * 0.70::DOUBLE) THEN 'train' WHEN i < floor(m * 0.85::DOUBLE) THEN 'val' ELSE 'test' END AS split
+  FROM (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY "timestamp") - 1 AS i,
+               count(*) OVER (PARTITION BY location_id) AS m FROM complete)"""
+
+UNION_SPLITS_SQL = "SELECT location_id, \"timestamp\", split FROM positioned WHERE split IN ('train', 'val')"
+
+SCALER_CTE = ("scaler AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", avg({c}::DOUBLE) AS mean, "
+    f"CASE WHEN coalesce(stddev_pop({c}::DOUBLE), 0) = 0 THEN 1.0 ELSE stddev_pop({c}::DOUBLE) END AS scale "
+    f"FROM positioned WHERE split = 'train'" for c in SCALED_COLUMNS) + ")")
+
+SCALER_FIT_SQL = 'SELECT "column", mean, scale FROM scaler'
+
+STANDARD_SCALE_SQL = ('SELECT p.location_id, p."timestamp", p.split, ' + ", ".join(
+    f"(p.{c}::DOUBLE - (SELECT mean FROM scaler WHERE \"column\" = '{c}')) / "
+    f"(SELECT scale FROM scaler WHERE \"column\" = '{c}') AS {c}" for c in SCALED_COLUMNS) + " FROM positioned p")
+
+FEATURE_MANIFEST_SQL = """SELECT s.split, coalesce(c.rows, 0)::BIGINT AS rows, 70 AS n_columns,
+  ['solar_power_kw', 'wind_power_kw', 'total_power_kw'] AS target_cols,
+  ['ghi_w_m2', 'ambient_temp_c', 'wind_speed_m_s', 'solar_power_kw', 'wind_power_kw', 'total_power_kw',
+   'solar_capacity_kw', 'wind_capacity_kw'] AS scaled_cols
+  FROM (VALUES ('train'), ('val'), ('test')) s(split)
+  LEFT JOIN (SELECT split, count(*) AS rows FROM positioned GROUP BY split) c USING (split)"""
