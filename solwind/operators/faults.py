@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from solwind.functions.expressions import hash_uniform
 from solwind.schema import KEYS, READING_COLUMNS
+from solwind.sources.ingest import CLEAN_READINGS_CTE
 
 # Fault types in application order: (name, share of events, shortest and
 # longest run in rows, inclusive).
@@ -218,3 +219,78 @@ FAULT_PLAN_SQL = """SELECT location_id, t AS anomaly_type, event_no::INTEGER AS
            (VALUES ('spike', 0.30::DOUBLE, 1, 1), ('dropout', 0.30::DOUBLE, 1, 5),
                    ('stuck', 0.25::DOUBLE, 3, 11), ('noise_burst', 0.15::DOUBLE, 2, 7)) f(t, share, lo, hi))
     WHERE cnt > 0)"""
+
+
+def _event_draw_sql(purpose: str, extra: str = "") -> str:
+    return ("((('0x' || substr(md5(concat_ws('|', '42', c.location_id, c.anomaly_type, c.event_no::VARCHAR, "
+            + extra + "'" + purpose + "')), 1, 13))::BIGINT + 0.5) / 4503599627370496.0)")
+
+
+_CLEAN_FOR_FAULTS = CLEAN_READINGS_CTE.strip()
+
+
+def inject_sql(through: str, columns: list[str]) -> str:
+    """Reference SQL for the readings after fault types up to ``through``
+    (rate 0.025, seed 42), over the clean-readings expression."""
+    last = STAGE[through]
+    order = "stage * 1000000 + event_no"
+    cols = []
+    for c in columns:
+        if c in FAULT_COLUMNS:
+            base = f"CASE WHEN s_{c}.is_set THEN s_{c}.set_to ELSE r.{c} END"
+            cols.append(f"CASE WHEN m_{c}.factor IS NOT NULL THEN ({base}) * m_{c}.factor ELSE {base} END AS {c}")
+        elif c == "anomaly":
+            cols.append("CASE WHEN g.last_stage IS NULL THEN 0 ELSE 1 END::INTEGER AS anomaly")
+        elif c == "anomaly_type":
+            cols.append("CASE g.last_stage WHEN 1 THEN 'spike' WHEN 2 THEN 'dropout' WHEN 3 THEN 'stuck' "
+                        "WHEN 4 THEN 'noise_burst' ELSE 'none' END AS anomaly_type")
+        else:
+            cols.append(f"r.{c}")
+    joins = "".join(
+        f" LEFT JOIN cells s_{c} ON s_{c}.location_id = r.location_id AND s_{c}.row_no = r.row_no"
+        f" AND s_{c}.target_col = '{c}'"
+        f" LEFT JOIN mults m_{c} ON m_{c}.location_id = r.location_id AND m_{c}.row_no = r.row_no"
+        f" AND m_{c}.target_col = '{c}'" for c in FAULT_COLUMNS)
+    return f"""WITH {_CLEAN_FOR_FAULTS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY "timestamp") - 1 AS row_no,
+                    count(*) OVER (PARTITION BY location_id) AS n FROM clean),
+plan AS ({FAULT_PLAN_SQL}),
+sizes AS (SELECT location_id, max(n) AS n FROM numbered GROUP BY location_id),
+covered AS (
+  SELECT c.*, c.start_row + c.off AS row_no,
+         CASE c.anomaly_type WHEN 'spike' THEN 1 WHEN 'dropout' THEN 2 WHEN 'stuck' THEN 3 ELSE 4 END AS stage
+  FROM (SELECT p.*, unnest(range(0, p.length)) AS off FROM plan p) c JOIN sizes s USING (location_id)
+  WHERE c.start_row + c.off < s.n
+    AND CASE c.anomaly_type WHEN 'spike' THEN 1 WHEN 'dropout' THEN 2 WHEN 'stuck' THEN 3 ELSE 4 END <= {last}),
+p95 AS (SELECT location_id, quantile_cont(solar_power_kw, 0.95) AS p_solar,
+               quantile_cont(wind_power_kw, 0.95) AS p_wind FROM numbered GROUP BY location_id),
+setters AS (
+  SELECT c.location_id, c.row_no, c.target_col, c.stage, c.event_no,
+         (CASE WHEN c.target_col = 'solar_power_kw' THEN q.p_solar ELSE q.p_wind END)
+           * (2.5 + 2.5 * {_event_draw_sql('factor')}) AS value
+  FROM covered c LEFT JOIN p95 q USING (location_id) WHERE c.stage = 1
+  UNION ALL
+  SELECT location_id, row_no, target_col, stage, event_no, 0.0 FROM covered WHERE stage = 2),
+before AS (SELECT location_id, row_no, target_col, arg_max_null(value, {order}) AS set_before
+           FROM setters GROUP BY ALL),
+anchors AS (
+  SELECT DISTINCT st.location_id, st.event_no, st.target_col,
+         coalesce(b.set_before, CASE WHEN st.target_col = 'solar_power_kw' THEN o.solar_power_kw
+                                     ELSE o.wind_power_kw END) AS anchor
+  FROM (SELECT DISTINCT location_id, event_no, target_col, start_row FROM covered WHERE stage = 3) st
+  LEFT JOIN numbered o ON o.location_id = st.location_id AND o.row_no = st.start_row
+  LEFT JOIN before b ON b.location_id = st.location_id AND b.row_no = st.start_row AND b.target_col = st.target_col),
+all_setters AS (
+  SELECT * FROM setters
+  UNION ALL
+  SELECT c.location_id, c.row_no, c.target_col, c.stage, c.event_no, a.anchor
+  FROM covered c JOIN anchors a USING (location_id, event_no, target_col) WHERE c.stage = 3),
+cells AS (SELECT location_id, row_no, target_col, arg_max_null(value, {order}) AS set_to, true AS is_set
+          FROM all_setters GROUP BY location_id, row_no, target_col),
+mults AS (SELECT location_id, row_no, target_col,
+                 product(0.1 + 2.9 * {_event_draw_sql('noise', 'c.off::VARCHAR, ')}) AS factor
+          FROM covered c WHERE stage = 4 GROUP BY location_id, row_no, target_col),
+last_stage AS (SELECT location_id, row_no, max(stage) AS last_stage FROM covered GROUP BY location_id, row_no)
+SELECT {", ".join(cols)}
+FROM numbered r{joins}
+LEFT JOIN last_stage g ON g.location_id = r.location_id AND g.row_no = r.row_no"""

@@ -583,6 +583,12 @@ FILL_GAPS_SQL = with_clean(ts.FILL_GAPS_SQL, *_FILLED)
 LAG_FEATURES_SQL = with_clean(ts.LAG_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_CTE)
 ROLLING_FEATURES_SQL = with_clean(ts.ROLLING_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_CTE)
 FAULT_PLAN_SQL = with_clean(flt.FAULT_PLAN_SQL)
+_STAGE_COLUMNS = [*KEYS, "solar_power_kw", "wind_power_kw", "anomaly", "anomaly_type"]
+INJECT_SPIKE_SQL = flt.inject_sql("spike", _STAGE_COLUMNS)
+INJECT_DROPOUT_SQL = flt.inject_sql("dropout", _STAGE_COLUMNS)
+INJECT_STUCK_SQL = flt.inject_sql("stuck", _STAGE_COLUMNS)
+INJECT_NOISE_BURST_SQL = flt.inject_sql("noise_burst", _STAGE_COLUMNS)
+INJECT_FAULTS_SQL = flt.inject_sql("noise_burst", READING_COLUMNS)
 _COMPLETE = (*_FILLED, ts.OBSERVED_FILLED_CTE, pp.COMPLETE_CTE)
 _POSITIONED = (*_COMPLETE, pp.POSITIONAL_CTE)
 POSITIONAL_SPLIT_SQL = with_clean(pp.POSITIONAL_SPLIT_SQL, *_POSITIONED)
@@ -630,6 +636,11 @@ REFERENCE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_features": ROLLING_FEATURES_SQL,
     "fault_plan": FAULT_PLAN_SQL,
+    "inject_spike": INJECT_SPIKE_SQL,
+    "inject_dropout": INJECT_DROPOUT_SQL,
+    "inject_stuck": INJECT_STUCK_SQL,
+    "inject_noise_burst": INJECT_NOISE_BURST_SQL,
+    "inject_faults": INJECT_FAULTS_SQL,
     "positional_split": POSITIONAL_SPLIT_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "union_splits": UNION_SPLITS_SQL,
