@@ -60,8 +60,10 @@ class Experiment:
     forecasts: DataFrame
 
 
-def sampled_windows(numbered: DataFrame, keys: DataFrame) -> DataFrame:
-    return cut_lineage(sq.gather_windows(numbered, keys))
+def sampled_windows(numbered: DataFrame, keys: DataFrame, capped: bool) -> DataFrame:
+    """Windows of the sampled keys; the request table is broadcast only when
+    a sample cap bounds it."""
+    return cut_lineage(sq.gather_windows(numbered, keys, bounded=capped))
 
 
 def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, epochs: int = 15,
@@ -74,8 +76,9 @@ def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, ep
     raw_steps = cut_lineage(sq.numbered_steps(raw))
     clean_steps = cut_lineage(sq.numbered_steps(cleaned))
     keys = {s: cut_lineage(sq.sample_window_keys(raw_steps, s, caps[s], seed)) for s in ("train", "val", "test")}
-    win_raw = {s: sampled_windows(raw_steps, keys[s]) for s in ("train", "val", "test")}
-    win_clean = {s: sampled_windows(clean_steps, keys[s]) for s in ("train", "val")}
+    capped = {s: caps[s] is not None for s in caps}
+    win_raw = {s: sampled_windows(raw_steps, keys[s], capped[s]) for s in ("train", "val", "test")}
+    win_clean = {s: sampled_windows(clean_steps, keys[s], capped[s]) for s in ("train", "val")}
     start = lstm.init_params(seed=seed)
     fit_raw = lstm.fit(win_raw["train"], win_raw["val"], epochs=epochs, seed=seed, init=start)
     fit_clean = lstm.fit(win_clean["train"], win_clean["val"], epochs=epochs, seed=seed, init=start)

@@ -36,8 +36,8 @@ from solwind.sources import model_store as ms
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
 from solwind.sources import corrections as corr
-from solwind.sources.ingest import CLEAN_READINGS_SQL, read_clean, with_clean
-from solwind.sources.tables import read_table
+from solwind.sources.ingest import CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean, run_ingest, with_clean
+from solwind.sources.tables import read_clean_table, read_splits, read_table, write_readings, write_splits
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,18 +49,39 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean readings table (13 reading columns and ``received_at``)."""
-    return _clean(spark, tables_dir)
+    """Full load into a new folder: the clean table (13 reading columns and
+    ``received_at``), the quarantine and the row counts are written; the
+    stored clean table is returned."""
+    result = run_ingest(spark, tables_dir, scratch_path(spark, "ingest"))
+    return read_clean_table(spark, result.clean_path)
 
 
 def merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean readings with the correction deliveries applied."""
-    return corr.merge_corrections(_clean(spark, tables_dir), read_table(spark, tables_dir, "reading_corrections"),
-                                  read_table(spark, tables_dir, "sites"))
+    """Ingest, then merge the correction deliveries into the stored clean
+    table in place (twice: the second run must change nothing); the stored
+    table is returned."""
+    folder = scratch_path(spark, "merge")
+    result = run_ingest(spark, tables_dir, folder)
+    corrections = read_table(spark, tables_dir, "reading_corrections")
+    sites = read_table(spark, tables_dir, "sites")
+    for _ in range(2):
+        corr.merge_into_table(spark, result.clean_path, corrections, sites, os.path.join(folder, "rejected"))
+    return read_clean_table(spark, result.clean_path)
+
+
+def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw feed as delivered, read with its declared schema; ids
+    normalised and NaN as null, every row kept."""
+    return normalise_readings(read_table(spark, tables_dir, "readings"))
 
 
 def simulate_site_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pw.simulate_site_power(read_table(spark, tables_dir, "weather"), read_table(spark, tables_dir, "sites"))
+    """Readings estimated from weather, written as a readings table and
+    read back."""
+    path = scratch_path(spark, "simulated-readings")
+    write_readings(pw.simulate_site_power(read_table(spark, tables_dir, "weather"),
+                                          read_table(spark, tables_dir, "sites")), path)
+    return spark.read.parquet(path)
 
 
 def attach_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +105,10 @@ def load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pf.dataset_manifest(_clean(spark, tables_dir))
+    """One-row manifest, also written as JSON."""
+    manifest = pf.dataset_manifest(_clean(spark, tables_dir))
+    manifest.coalesce(1).write.mode("overwrite").json(scratch_path(spark, "dataset-manifest"))
+    return manifest
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,13 +291,25 @@ def feature_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = pp.preprocess(_clean(spark, tables_dir))
     counts = prep.scaled.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     names = spark.createDataFrame([(s,) for s in SPLITS], "split string")
-    return names.join(counts, "split", "left").select(
+    manifest = names.join(counts, "split", "left").select(
         "split",
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.lit(len(pp.PROCESSED_COLUMNS)).cast("int").alias("n_columns"),
         F.array(*[F.lit(c) for c in TARGETS]).alias("target_cols"),
         F.array(*[F.lit(c) for c in SCALED_COLUMNS]).alias("scaled_cols"),
     )
+    # Three rows, written as one JSON file.
+    manifest.coalesce(1).write.mode("overwrite").json(scratch_path(spark, "feature-manifest"))
+    return manifest
+
+
+def split_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed table stored one folder per split and read back one
+    split at a time (each read prunes the other folders): keys and split."""
+    path = scratch_path(spark, "processed-splits")
+    write_splits(pp.preprocess(_clean(spark, tables_dir)).scaled, path)
+    parts = [read_splits(spark, path, [s]).select(*KEYS, "split") for s in SPLITS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def scaler_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,6 +583,7 @@ _GRID = ts.HOURLY_GRID_CTE
 _FILLED = (ts.HOURLY_GRID_CTE, ts.FFILL_CTE, ts.INTERPOLATED_CTE)
 
 INGEST_READINGS_SQL = CLEAN_READINGS_SQL
+SCAN_READINGS_SQL = SCAN_READINGS_BODY
 MERGE_CORRECTIONS_SQL = with_clean(corr.MERGE_CORRECTIONS_BODY, corr.MERGED_CTE)
 LOAD_PROFILE_SQL = with_clean(pf.LOAD_PROFILE_SQL)
 DATASET_MANIFEST_SQL = with_clean(pf.DATASET_MANIFEST_SQL)
@@ -597,9 +634,11 @@ UNION_SPLITS_SQL = with_clean(pp.UNION_SPLITS_SQL, *_POSITIONED)
 SCALER_FIT_SQL = with_clean(pp.SCALER_FIT_SQL, *_POSITIONED, pp.SCALER_CTE)
 STANDARD_SCALE_SQL = with_clean(pp.STANDARD_SCALE_SQL, *_POSITIONED, pp.SCALER_CTE)
 FEATURE_MANIFEST_SQL = with_clean(pp.FEATURE_MANIFEST_SQL, *_POSITIONED)
+SPLIT_STORE_SQL = POSITIONAL_SPLIT_SQL
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
+    "scan_readings": SCAN_READINGS_SQL,
     "merge_corrections": MERGE_CORRECTIONS_SQL,
     "load_profile": LOAD_PROFILE_SQL,
     "dataset_manifest": DATASET_MANIFEST_SQL,
@@ -647,4 +686,5 @@ REFERENCE_SQL = {
     "scaler_fit": SCALER_FIT_SQL,
     "standard_scale": STANDARD_SCALE_SQL,
     "feature_manifest": FEATURE_MANIFEST_SQL,
+    "split_store": SPLIT_STORE_SQL,
 }

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from solwind.functions.expressions import is_on_the_hour, nan_to_null, normalise_location
 from solwind.functions.sizing import broadcast_if_small
 from solwind.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_COLUMNS
-from solwind.sources.tables import read_table
+from solwind.sources.tables import read_table, write_clean_table
 
 REASON_UNKNOWN_SITE = "unknown site"
 REASON_OFF_HOUR = "off-hour timestamp"
@@ -138,7 +138,8 @@ class IngestResult:
 
 def run_ingest(spark: SparkSession, source_dir: str, output_dir: str) -> IngestResult:
     """Full load: read ``readings`` and ``sites`` from ``source_dir``, write the
-    clean table, the quarantine and a counts JSON under ``output_dir``.
+    clean table (partitioned by day), the quarantine and a counts JSON under
+    ``output_dir``.
 
     Re-running on the same input rewrites the same tables.
     """
@@ -146,10 +147,10 @@ def run_ingest(spark: SparkSession, source_dir: str, output_dir: str) -> IngestR
     sites = read_table(spark, source_dir, "sites")
     clean_path = os.path.join(output_dir, "clean_readings")
     quarantine_path = os.path.join(output_dir, "quarantine")
-    clean_readings(raw, sites).write.mode("overwrite").parquet(clean_path)
+    write_clean_table(clean_readings(raw, sites), clean_path)
     quarantined_readings(raw, sites).write.mode("overwrite").parquet(quarantine_path)
     counts = ingest_counts(raw, sites).first().asDict()
-    os.makedirs(output_dir, exist_ok=True) if "://" not in output_dir else None
+    # One small row of counts.
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(
         os.path.join(output_dir, "ingest_counts"))
     return IngestResult(clean_path, quarantine_path, counts)
@@ -170,7 +171,18 @@ def counts_as_json(counts: dict) -> str:
 
 
 # Reference SQL (DuckDB dialect, raw tables as views named after them) for
-# the clean readings table, as a common table expression named ``clean``.
+# the raw feed as scanned: ids normalised, NaN as null, every row kept.
+SCAN_READINGS_BODY = """SELECT "timestamp", upper(trim(location_id)) AS location_id, plant_id,
+  CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude, solar_capacity_kw, wind_capacity_kw,
+  CASE WHEN isnan(ghi_w_m2) THEN NULL ELSE ghi_w_m2 END AS ghi_w_m2,
+  CASE WHEN isnan(ambient_temp_c) THEN NULL ELSE ambient_temp_c END AS ambient_temp_c,
+  CASE WHEN isnan(wind_speed_m_s) THEN NULL ELSE wind_speed_m_s END AS wind_speed_m_s,
+  CASE WHEN isnan(solar_power_kw) THEN NULL ELSE solar_power_kw END AS solar_power_kw,
+  CASE WHEN isnan(wind_power_kw) THEN NULL ELSE wind_power_kw END AS wind_power_kw,
+  CASE WHEN isnan(total_power_kw) THEN NULL ELSE total_power_kw END AS total_power_kw,
+  anomaly, anomaly_type, received_at FROM readings"""
+
+# Reference SQL for the clean readings table, as a common table expression named ``clean``.
 CLEAN_READINGS_CTE = """
 clean AS (
   SELECT "timestamp", location_id, latitude, solar_capacity_kw, wind_capacity_kw, ghi_w_m2,

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from solwind.schema import TABLE_SCHEMAS
+from solwind.schema import CLEAN_READINGS_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -30,3 +31,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def write_readings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a readings-layout table as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+# The stored clean readings table is partitioned by day, so a merge or a
+# stream batch rewrites only the days it touches.
+PARTITION_COLUMN = "reading_date"
+
+
+def write_clean_table(clean: DataFrame, path: str) -> None:
+    """Write a clean readings table partitioned by day."""
+    clean.withColumn(PARTITION_COLUMN, F.to_date("timestamp")).hint("rebalance", PARTITION_COLUMN) \
+        .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*CLEAN_READINGS_COLUMNS)
+
+
+def write_splits(df: DataFrame, path: str) -> None:
+    """Write a table with a ``split`` column, one folder per split, so a
+    reader of one split prunes the others."""
+    df.write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+def read_splits(spark: SparkSession, path: str, splits=("train", "val", "test")) -> DataFrame:
+    """The rows of the listed splits; the filter prunes the other folders."""
+    return spark.read.parquet(path).filter(F.col("split").isin(list(splits)))
