@@ -7,9 +7,10 @@ re-sends of a key with corrected values.  The clean table holds one row per
 be placed (unknown site, off-hour timestamp) go to a quarantine table with a
 reason instead of being silently dropped.
 
-Layout: the de-duplication is a partial aggregate on (location_id,
-timestamp), so repeated deliveries collapse before the shuffle and no key or
-site concentrates in one task.  Per-site windows then shuffle the clean rows
+Layout: the de-duplication is a top-1 per (location_id, timestamp) that
+Spark applies partially before the shuffle, so repeated deliveries collapse
+map-side and no key or site concentrates in one task; unused columns are
+pruned down to the scan.  Per-site windows then shuffle the clean rows
 by ``location_id``; a site is bounded by the hours in the time span, so a
 large plant with many sites does not skew them.
 """
@@ -20,7 +21,7 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solwind.functions.expressions import is_on_the_hour, nan_to_null, normalise_location
@@ -73,22 +74,17 @@ def latest_per_key(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (location_id, timestamp): the one with the latest
     ``received_at``.
 
-    A plain grouped maximum of a struct led by ``received_at``: the partial
-    aggregate collapses repeated deliveries of a key before the shuffle, so a
-    key sent many times costs one row per task, and the shuffle on both key
-    columns spreads a large site over many tasks.  Ties on ``received_at``
-    are identical rows; the struct maximum still breaks them
-    deterministically.
+    A ``row_number() == 1`` filter over the key ordered by ``received_at``
+    descending.  Spark plans it with a partial group limit before the
+    shuffle, so repeated deliveries of a key collapse map-side, and the
+    shuffle on both key columns spreads a large site over many tasks.  As
+    a window, it lets Catalyst prune the columns a query does not use down
+    to the Parquet scan.  Rows equal in key and ``received_at`` are
+    identical copies, so whichever survives is the same row.
     """
-    value_cols = [c for c in columns if c not in ("location_id", "timestamp", "received_at")]
-    packed = F.struct(F.col("received_at"), *[F.col(c) for c in value_cols]).alias("_best")
-    best = df.groupBy("location_id", "timestamp").agg(F.max(packed).alias("_best"))
-    return best.select(
-        *[
-            F.col(f"_best.{c}").alias(c) if c not in ("location_id", "timestamp") else F.col(c)
-            for c in columns
-        ]
-    )
+    w = Window.partitionBy("location_id", "timestamp").orderBy(F.col("received_at").desc())
+    return df.select(*columns).withColumn("_rn", F.row_number().over(w)) \
+        .filter(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_readings(raw: DataFrame, sites: DataFrame) -> DataFrame:
