@@ -59,7 +59,8 @@ def hourly_grid(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         elif c == "location_id":
             out.append(F.col("location_id"))
         else:
-            out.append(F.when(F.col("_slot.ins") == 1, F.lit(None)).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col("_slot.ins") == 1, F.lit(None).cast(df.schema[c].dataType))
+                       .otherwise(F.col(c)).alias(c))
     out.append(F.col("_slot.ins").cast("int").alias("is_inserted"))
     return exploded.select(*out)
 

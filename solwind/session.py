@@ -71,9 +71,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it
+    back, dropping its lineage.
 
-    A reliable checkpoint survives executor loss, unlike a local one.
+    The plan runs once; a lost executor later re-reads the saved files
+    instead of recomputing the plan; and, unlike a checkpointed RDD, the
+    saved table still lets Catalyst prune columns and push filters into the
+    scan.  Use :func:`checkpoint_partitions` where the partition layout
+    itself must survive.
     """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpoint_partitions(df):
+    """A reliable checkpoint that keeps ``df``'s partitions as they are.
+
+    The frame is persisted first, so computing it for the checkpoint and
+    writing the checkpoint files share one pass.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
