@@ -123,3 +123,14 @@ def wind_power(speed, capacity) -> Column:
         .when((v >= 12.0) & (v <= 25.0), cap)
         .otherwise(F.lit(0.0))
     )
+
+
+def target_label(c) -> Column:
+    """Display name of a power target: the ``_power_kw`` suffix stripped and
+    the rest in title case ('solar_power_kw' -> 'Solar')."""
+    return F.initcap(F.replace(col_(c), F.lit("_power_kw"), F.lit("")))
+
+
+def date_range_label(lo, hi) -> Column:
+    """'yyyy-MM-dd to yyyy-MM-dd' from two timestamps or dates."""
+    return F.concat_ws(" to ", F.date_format(col_(lo), "yyyy-MM-dd"), F.date_format(col_(hi), "yyyy-MM-dd"))

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from solwind.functions.expressions import target_label
 from solwind.operators import faults as flt
 from solwind.operators import features as fx
 from solwind.operators import power as pw
@@ -556,9 +557,9 @@ def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     run = _detection(spark, tables_dir)
     exp = _experiment(spark, tables_dir)
-    metrics = fm.forecast_metrics(exp.forecasts)
+    metrics = fm.forecast_metrics(exp.forecasts).withColumn("label", target_label("target"))
     forecast = {
-        "metrics": {f"{r['model']}/{r['target']}": {k: r[k] for k in ("mae", "rmse", "mape")}
+        "metrics": {f"{r['model']}/{r['label']}": {k: r[k] for k in ("mae", "rmse", "mape")}
                     for r in metrics.collect()},
         "improvement": {f"{r['kind']}/{r['metric']}": r["improvement_pct"]
                         for r in fm.average_improvement(metrics).collect()},

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solwind.functions.expressions import is_on_the_hour
+from solwind.functions.expressions import date_range_label, is_on_the_hour, target_label
 from solwind.operators import profile as pf
 from solwind.schema import CLEAN_READINGS_COLUMNS
 from solwind.session import cut_lineage
@@ -59,17 +59,18 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
 def summary_document(summary: DataFrame) -> dict:
     """The summary report: table-wide values once, statistics per target
     (three rows, so the driver holds three rows)."""
-    rows = summary.collect()
+    rows = summary.withColumn("_range", date_range_label("start_date", "end_date")) \
+        .withColumn("_label", target_label("target")).collect()
     if not rows:
         return {}
     first = rows[0]
     return {
         "total_rows": first["total_rows"],
-        "date_range": f"{first['start_date']} to {first['end_date']}",
+        "date_range": first["_range"],
         "anomaly_count": first["anomaly_count"],
         "anomaly_pct": first["anomaly_pct"],
         "anomaly_types": dict(first["type_counts"] or {}),
-        "targets": {r["target"]: {k: r[k] for k in ("mean", "std", "min", "max", "median")} for r in rows},
+        "targets": {r["_label"]: {k: r[k] for k in ("mean", "std", "min", "max", "median")} for r in rows},
     }
 
 

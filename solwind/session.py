@@ -53,7 +53,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+                  or sc.getCheckpointDir())
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
