@@ -1,7 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) as Spark jobs.
 
 Fitting: one repeatable pool of at most ``trees * sample`` rows is drawn by
-hash order (a top-k, so only the pool reaches one partition); each tree gets
+hash order (a hash bound pre-filters the candidates, so only about the pool
+is ever ordered); each tree gets
 ``sample`` distinct pool positions from a generator seeded by (seed, tree);
 then ``groupBy("tree_id").applyInPandas`` grows every tree in parallel on its
 own ``sample`` rows.  The result is a node table of at most
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solwind.functions.expressions import hash_order_key
+from solwind.operators.ordering import smallest_by_hash
 from solwind.schema import KEYS
 from solwind.session import cut_lineage
 
@@ -125,8 +127,8 @@ def fit_forest(vectors: DataFrame, trees: int = 400, sample: int = 256, max_feat
     max_features = n_features if max_features is None else min(max_features, n_features)
     pool_cap = trees * sample
     order = hash_order_key(seed, *keys, purpose="pool")
-    pool = (vectors.select(*keys, features_col).withColumn("_u", order)
-            .orderBy("_u", *keys).limit(pool_cap))
+    pool = smallest_by_hash(vectors.select(*keys, features_col).withColumn("_u", order), pool_cap,
+                            F.col("_u"), list(keys))
     # The pool is at most trees * sample rows, so numbering it in one
     # partition is bounded by the parameters.
     pool = pool.withColumn("pos", (F.row_number().over(Window.orderBy("_u", *keys)) - 1).cast("int")) \

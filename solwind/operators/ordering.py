@@ -13,6 +13,8 @@ partition number of each row is fixed even if a task is recomputed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,3 +134,31 @@ def global_running_sums(df: DataFrame, order: list, weights: dict, buckets: int
         offset_col = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_bucket") + 1)
         cols[f"{k}_cum"] = F.sum(f"_w_{k}").over(w) + offset_col
     return ranged.withColumns(cols).drop("_bucket", *[f"_w_{k}" for k in weights])
+
+
+def smallest_by_hash(df: DataFrame, n: int, draw: Column, tie_cols: list, total: int | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest ``draw`` (a uniform 64-bit hash),
+    ties broken by ``tie_cols``: a repeatable uniform sample without
+    replacement.
+
+    A plain ``orderBy(draw).limit(n)`` sends every partition's own top ``n``
+    to one task, which is partitions x n rows on a large table.  Instead a
+    filter keeps the rows whose draw falls below a bound chosen so that
+    somewhat more than ``n`` rows are expected to pass (the bound doubles
+    until they do); only those candidates are ordered.  Every row below the
+    bound is kept, so the result is exactly the ``n`` smallest draws.
+    """
+    total = df.count() if total is None else total
+    if total <= n:
+        return df
+    frac = min(1.0, (n + 10.0 * math.sqrt(n) + 100.0) / total)
+    while True:
+        if frac >= 1.0:
+            candidates = df
+        else:
+            bound = int(-(2 ** 63) + frac * 2.0 ** 64)
+            candidates = df.filter(draw < F.lit(bound))
+            if candidates.count() < n:
+                frac = min(1.0, frac * 2)
+                continue
+        return candidates.orderBy(draw, *tie_cols).limit(n)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solwind.functions.expressions import hash_order_key
+from solwind.operators.ordering import smallest_by_hash
 from solwind.schema import FORECAST_FEATURES, TARGETS
 
 SERIES = ["location_id", "split"]
@@ -50,13 +51,13 @@ def sample_window_keys(numbered: DataFrame, split: str, n: int | None, seed: int
     """Keys of at most ``n`` windows of one split, drawn uniformly without
     replacement by a seeded hash of the key (independent of partitioning).
 
-    A top-n: each partition keeps its own n smallest draws before one merge,
-    so at most n rows per partition move."""
+    The n smallest draws: a bound on the hash pre-filters the candidates, so
+    only a little more than n rows are ordered."""
     eligible = numbered.filter((F.col("split") == split) & (F.col("_i") >= history)).select(*WINDOW_KEYS, "_i")
     if n is None:
         return eligible
     draw = hash_order_key(seed, *WINDOW_KEYS, purpose="sample")
-    return eligible.withColumn("_d", draw).orderBy("_d", *WINDOW_KEYS).limit(n).drop("_d")
+    return smallest_by_hash(eligible.withColumn("_d", draw), n, F.col("_d"), WINDOW_KEYS).drop("_d")
 
 
 def gather_windows(numbered: DataFrame, keys: DataFrame, history: int = 24, bounded: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solwind.functions.expressions import hash_order_key
-from solwind.operators.ordering import global_prefix
+from solwind.operators.ordering import global_prefix, smallest_by_hash
 from solwind.schema import KEYS
 
 
@@ -68,11 +68,11 @@ def sample_n(df: DataFrame, n: int, seed: int, keys=tuple(KEYS)) -> DataFrame:
 
     Rows are ranked by a hash of the seed and their keys and the ``n``
     smallest kept, so the sample depends only on the seed and the data, not
-    on partitioning.  Each partition keeps its own top ``n`` before a single
-    merge, so the merge holds at most ``n`` rows per partition.
+    on partitioning.  A bound on the hash pre-filters the candidates, so
+    only a little more than ``n`` rows are ever ordered.
     """
     ranked = df.withColumn("_draw", hash_order_key(seed, *keys, purpose="sample"))
-    return ranked.orderBy("_draw", *keys).limit(n).drop("_draw")
+    return smallest_by_hash(ranked, n, F.col("_draw"), list(keys)).drop("_draw")
 
 
 def epoch_batches(df: DataFrame, epochs: int, seed: int, shards: int = 1,
