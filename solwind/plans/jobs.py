@@ -313,11 +313,6 @@ def split_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def scaler_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = pp.preprocess(_clean(spark, tables_dir))
-    return scaler_frame(spark, prep.scaler)
-
-
 # --------------------------------------------------------------------------
 # Fault injection
 
