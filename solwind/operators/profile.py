@@ -183,6 +183,20 @@ def plant_energy(clean: DataFrame, sites: DataFrame, plants: DataFrame) -> DataF
     )
 
 
+def capacity_factor(clean: DataFrame) -> DataFrame:
+    """Per site and month: reported hours and the capacity factor of each
+    technology, mean power over the reported hours divided by nameplate
+    capacity (null for a technology the site does not have).  A partial
+    aggregate per (site, month)."""
+    def factor(power: str, cap: str) -> F.Column:
+        return F.when(F.max(cap) > 0, F.avg(power) / F.max(cap).cast("double"))
+    return clean.groupBy("location_id", month_label().alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        factor("solar_power_kw", "solar_capacity_kw").alias("solar_cf"),
+        factor("wind_power_kw", "wind_capacity_kw").alias("wind_cf"),
+    )
+
+
 def monthly_anomaly_counts(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("anomaly") == 1).groupBy(month_label().alias("month")) \
         .agg(F.count(F.lit(1)).alias("anomalies"))
@@ -309,6 +323,11 @@ PLANT_ENERGY_SQL = """SELECT s.plant_id, strftime(c."timestamp", '%Y-%m') AS mon
   LEFT JOIN plants p ON p.plant_id = s.plant_id
   GROUP BY s.plant_id, 2, p.plant_name"""
 
+CAPACITY_FACTOR_SQL = """SELECT location_id, strftime("timestamp", '%Y-%m') AS month, count(*)::BIGINT AS hours,
+  CASE WHEN max(solar_capacity_kw) > 0 THEN avg(solar_power_kw) / max(solar_capacity_kw) END AS solar_cf,
+  CASE WHEN max(wind_capacity_kw) > 0 THEN avg(wind_power_kw) / max(wind_capacity_kw) END AS wind_cf
+  FROM clean GROUP BY 1, 2"""
+
 MONTHLY_ANOMALY_COUNTS_SQL = """SELECT strftime("timestamp", '%Y-%m') AS month, count(*)::BIGINT AS anomalies
   FROM clean WHERE anomaly = 1 GROUP BY 1"""
 

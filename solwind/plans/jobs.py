@@ -133,6 +133,10 @@ def monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.monthly_energy(_clean(spark, tables_dir))
 
 
+def capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.capacity_factor(_clean(spark, tables_dir))
+
+
 def monthly_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.monthly_anomaly_counts(_clean(spark, tables_dir))
 
@@ -589,6 +593,7 @@ SORTED_PREVIEW_SQL = with_clean(pf.SORTED_PREVIEW_SQL)
 PLANT_ENERGY_SQL = with_clean(pf.PLANT_ENERGY_SQL)
 MONTHLY_ENERGY_SQL = with_clean(pf.MONTHLY_ENERGY_SQL)
 MONTHLY_ANOMALY_COUNTS_SQL = with_clean(pf.MONTHLY_ANOMALY_COUNTS_SQL)
+CAPACITY_FACTOR_SQL = with_clean(pf.CAPACITY_FACTOR_SQL)
 ANOMALY_TYPE_COUNTS_SQL = with_clean(pf.ANOMALY_TYPE_COUNTS_SQL)
 SEASONAL_PROFILE_SQL = with_clean(pf.SEASONAL_PROFILE_SQL)
 DENSITY_HISTOGRAM_SQL = with_clean(pf.DENSITY_HISTOGRAM_SQL, pf.DENSITY_HISTOGRAM_LONG_CTE)
@@ -644,6 +649,7 @@ REFERENCE_SQL = {
     "plant_energy": PLANT_ENERGY_SQL,
     "monthly_energy": MONTHLY_ENERGY_SQL,
     "monthly_anomaly_counts": MONTHLY_ANOMALY_COUNTS_SQL,
+    "capacity_factor": CAPACITY_FACTOR_SQL,
     "anomaly_type_counts": ANOMALY_TYPE_COUNTS_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "density_histogram": DENSITY_HISTOGRAM_SQL,

@@ -33,14 +33,21 @@ def write_readings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-# The stored clean readings table is partitioned by day, so a merge or a
-# stream batch rewrites only the days it touches.
-PARTITION_COLUMN = "reading_date"
+# The stored clean readings table is partitioned by calendar month, so a
+# correction merge rewrites only the months it touches.
+PARTITION_COLUMN = "reading_month"
+
+
+def partition_value(ts="timestamp") -> F.Column:
+    """The partition of a reading: its month as 'yyyy-MM'."""
+    return F.date_format(F.col(ts), "yyyy-MM")
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
-    """Write a clean readings table partitioned by day."""
-    clean.withColumn(PARTITION_COLUMN, F.to_date("timestamp")).hint("rebalance", PARTITION_COLUMN) \
+    """Write a clean readings table partitioned by month.  The rebalance
+    hint lets adaptive execution split a large month into several files and
+    merge small ones, instead of one file per month and task."""
+    clean.withColumn(PARTITION_COLUMN, partition_value()).hint("rebalance", PARTITION_COLUMN) \
         .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
