@@ -67,9 +67,9 @@ def sampled_windows(numbered: DataFrame, keys: DataFrame, capped: bool) -> DataF
 
 
 def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, epochs: int = 15,
-                   caps: dict | None = None) -> Experiment:
+                   caps: dict | None = None, prep: pp.Preprocessed | None = None) -> Experiment:
     caps = {**SAMPLE_CAPS, **(caps or {})}
-    prep = pp.preprocess(clean)
+    prep = prep or pp.preprocess(clean)
     raw = cut_lineage(prep.scaled)
     sensor = fx.sensor_features(clean, detection.codes)
     cleaned = cut_lineage(clean_dataset(raw, sensor, detection.forest, detection.threshold))
@@ -104,8 +104,10 @@ def history_frame(spark: SparkSession, exp: Experiment) -> DataFrame:
 _RUNS: dict = {}
 
 
-def cached_experiment(spark: SparkSession, key: str, clean_factory, detection_factory) -> Experiment:
+def cached_experiment(spark: SparkSession, key: str, clean_factory, detection_factory,
+                      prep_factory=None) -> Experiment:
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:
-        _RUNS[k] = run_experiment(clean_factory(), detection_factory())
+        _RUNS[k] = run_experiment(clean_factory(), detection_factory(),
+                                  prep=prep_factory() if prep_factory else None)
     return _RUNS[k]

@@ -32,7 +32,7 @@ from solwind.plans import detection as det
 from solwind.plans import forecasting as fc
 from solwind.plans import reports as rp
 from solwind.plans import retrain as rt
-from solwind.session import scratch_path
+from solwind.session import cut_lineage, scratch_path
 from solwind.sources import model_store as ms
 from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
@@ -266,7 +266,9 @@ def rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _complete_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pp.drop_incomplete(pp.engineered(_clean(spark, tables_dir)))
+    """Complete processed rows before splitting, saved once: the split reads
+    them for its per-site counts and again for the labels."""
+    return cut_lineage(pp.drop_incomplete(pp.engineered(_clean(spark, tables_dir))))
 
 
 def positional_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,14 +289,16 @@ def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_scaler(split)
 
 
+def _prep(spark: SparkSession, tables_dir: str):
+    return pp.cached_preprocess(spark, tables_dir, lambda: _clean(spark, tables_dir))
+
+
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = pp.preprocess(_clean(spark, tables_dir))
-    return prep.scaled.select(*KEYS, "split", *SCALED_COLUMNS)
+    return _processed(spark, tables_dir).select(*KEYS, "split", *SCALED_COLUMNS)
 
 
 def feature_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prep = pp.preprocess(_clean(spark, tables_dir))
-    counts = prep.scaled.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    counts = _processed(spark, tables_dir).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
     names = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     manifest = names.join(counts, "split", "left").select(
         "split",
@@ -312,7 +316,7 @@ def split_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed table stored one folder per split and read back one
     split at a time (each read prunes the other folders): keys and split."""
     path = scratch_path(spark, "processed-splits")
-    write_splits(pp.preprocess(_clean(spark, tables_dir)).scaled, path)
+    write_splits(_processed(spark, tables_dir), path)
     parts = [read_splits(spark, path, [s]).select(*KEYS, "split") for s in SPLITS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -449,16 +453,15 @@ def best_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _experiment(spark: SparkSession, tables_dir: str):
     return fc.cached_experiment(spark, tables_dir, lambda: _clean(spark, tables_dir),
-                                lambda: _detection(spark, tables_dir))
+                                lambda: _detection(spark, tables_dir), lambda: _prep(spark, tables_dir))
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pp.preprocess(_clean(spark, tables_dir)).scaled
+    return _prep(spark, tables_dir).scaled
 
 
 def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
-    return fx.align_features(pp.preprocess(clean).scaled, fx.sensor_features(clean))
+    return fx.align_features(_processed(spark, tables_dir), fx.sensor_features(_clean(spark, tables_dir)))
 
 
 def mask_and_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,10 +534,9 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaler, forest and forecaster weights written as tables, read back,
     one row per stored item."""
     folder = scratch_path(spark, "models")
-    clean = _clean(spark, tables_dir)
     run = _detection(spark, tables_dir)
     exp = _experiment(spark, tables_dir)
-    prep = pp.preprocess(clean)
+    prep = _prep(spark, tables_dir)
     paths = {k: os.path.join(folder, k) for k in ("scaler", "detector", "weights")}
     ms.save_scaler(scaler_frame(spark, prep.scaler), paths["scaler"])
     ms.save_detector(spark, run.forest, run.threshold, run.contamination, run.codes, paths["detector"])

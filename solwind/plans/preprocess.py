@@ -69,6 +69,18 @@ def preprocess(clean: DataFrame, split: str = "positional") -> Preprocessed:
     return Preprocessed(unscaled=with_split, scaled=scaled, scaler=params)
 
 
+_RUNS: dict = {}
+
+
+def cached_preprocess(spark, key: str, clean_factory) -> Preprocessed:
+    """One preprocessing run per input folder and session; its tables are
+    saved, so every query that starts from the processed rows reuses them."""
+    k = (spark.sparkContext.applicationId, key)
+    if k not in _RUNS:
+        _RUNS[k] = preprocess(clean_factory())
+    return _RUNS[k]
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).  ``complete`` holds the keys of the
 # processed rows that survive the drop of incomplete rows: observed rows with
