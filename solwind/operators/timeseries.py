@@ -210,9 +210,10 @@ def stuck_flags(df: DataFrame, threshold: float = 0.01) -> DataFrame:
 
 def mask_and_impute(df: DataFrame, flag_col: str = "pred_anomaly", columns=TARGETS,
                     partition: tuple[str, ...] = ("split",)) -> DataFrame:
-    """Blank the targets where ``flag_col`` is 1, then fill each blank from the
-    latest earlier non-null value of the site (and split), else the earliest
-    later one; a series with no value stays null."""
+    """Blank the targets where ``flag_col`` is 1 and fill each from the
+    latest earlier unflagged non-null value of the site (and split), else
+    the earliest later one; unflagged rows keep their values, and a series
+    with no usable value stays null."""
     w = site_window(*partition)
     flagged = F.col(flag_col) == 1
     masked = df.withColumns({c: F.when(flagged, F.lit(None).cast("double")).otherwise(F.col(c)) for c in columns})
@@ -220,7 +221,7 @@ def mask_and_impute(df: DataFrame, flag_col: str = "pred_anomaly", columns=TARGE
     for c in columns:
         before = F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
         after = F.expr(f"lead(`{c}`) IGNORE NULLS").over(w)
-        filled[c] = F.coalesce(F.col(c), before, after)
+        filled[c] = F.when(flagged, F.coalesce(before, after)).otherwise(F.col(c))
     return masked.withColumns(filled)
 
 

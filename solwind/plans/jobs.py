@@ -464,8 +464,23 @@ def align_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.align_features(_processed(spark, tables_dir), fx.sensor_features(_clean(spark, tables_dir)))
 
 
+def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed feature table: 70 columns (eight standardised with
+    train statistics) and the split."""
+    return _processed(spark, tables_dir)
+
+
+def clean_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed rows scored by the tuned forest on their unscaled sensor
+    features, flagged, with flagged targets masked and imputed per site and
+    split; adds pred_anomaly and anomaly_score."""
+    run = _detection(spark, tables_dir)
+    sensor = fx.sensor_features(_clean(spark, tables_dir), run.codes)
+    return fc.clean_dataset(_processed(spark, tables_dir), sensor, run.forest, run.threshold)
+
+
 def mask_and_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _experiment(spark, tables_dir).cleaned.select(*KEYS, "split", *TARGETS, "pred_anomaly")
+    return clean_dataset(spark, tables_dir).select(*KEYS, "split", *TARGETS, "pred_anomaly")
 
 
 def sequence_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

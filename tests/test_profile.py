@@ -21,5 +21,7 @@ def test_approximate_p95_rank_error_is_bounded(spark, small_dir):
             m = len(vals)
             lo, hi = bisect.bisect_left(vals, got), bisect.bisect_right(vals, got) - 1
             target = 0.95 * (m - 1)
-            assert min(abs(lo - target), abs(hi - target)) <= 0.01 * m + 1
+            # The value covers ranks lo..hi; its distance from the exact rank.
+            off = 0.0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert off <= 0.01 * m + 1
             assert vals[0] <= got <= vals[-1]
