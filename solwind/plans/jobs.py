@@ -15,29 +15,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solwind.functions.expressions import target_label
+from solwind.operators import detection_metrics as dm
 from solwind.operators import faults as flt
 from solwind.operators import features as fx
+from solwind.operators import forecast_metrics as fm
+from solwind.operators import lstm
 from solwind.operators import power as pw
 from solwind.operators import profile as pf
+from solwind.operators import sequences as sq
 from solwind.operators import splits as sp
 from solwind.operators import timeseries as ts
+from solwind.operators.iforest import score_forest
 from solwind.operators.scaling import scaler_fit as fit_scaler
 from solwind.operators.scaling import scaler_frame
-from solwind.operators import detection_metrics as dm
-from solwind.operators.iforest import score_forest
-from solwind.operators import forecast_metrics as fm
-from solwind.operators import lstm
-from solwind.operators import sequences as sq
 from solwind.plans import detection as det
 from solwind.plans import forecasting as fc
+from solwind.plans import preprocess as pp
 from solwind.plans import reports as rp
 from solwind.plans import retrain as rt
-from solwind.session import cut_lineage, scratch_path
-from solwind.sources import model_store as ms
-from solwind.plans import preprocess as pp
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
+from solwind.session import cut_lineage, scratch_path
 from solwind.sources import corrections as corr
-from solwind.sources.ingest import CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean, run_ingest, with_clean
+from solwind.sources import model_store as ms
+from solwind.sources.ingest import (CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean,
+                                    run_ingest, with_clean)
 from solwind.sources.tables import read_clean_table, read_splits, read_table, write_readings, write_splits
 
 

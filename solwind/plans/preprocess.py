@@ -42,7 +42,9 @@ def engineered(clean: DataFrame) -> DataFrame:
     rows = filled_observed_rows(clean)
     rows = fx.time_features(rows)
     rows = rows.withColumns(ts.lag_columns()).withColumns(ts.rolling_columns())
-    rows = fx.with_location_code(rows)
+    # Observed rows keep the clean table's sites, so the codes come from the
+    # clean rows directly (a pruned scan), not from the filled panel.
+    rows = fx.with_location_code(rows, fx.location_codes(clean))
     return rows.select(*PROCESSED_COLUMNS)
 
 

@@ -125,6 +125,21 @@ def ingest_counts(raw: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def stored_counts(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
+    """The ingest counts from the written tables: Parquet row counts come
+    from file footers, and the quarantine is grouped by reason, so no pass
+    over the raw feed is repeated."""
+    read = raw.count()
+    kept = spark.read.parquet(clean_path).count()
+    by_reason = {r["reason"]: r["n"] for r in
+                 spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    unknown = int(by_reason.get(REASON_UNKNOWN_SITE, 0))
+    off_hour = int(by_reason.get(REASON_OFF_HOUR, 0))
+    return {"rows_read": read, "rows_kept": kept, "rows_quarantined": unknown + off_hour,
+            "quarantined_unknown_site": unknown, "quarantined_off_hour": off_hour,
+            "rows_superseded": read - kept - unknown - off_hour}
+
+
 @dataclass
 class IngestResult:
     clean_path: str
@@ -145,7 +160,7 @@ def run_ingest(spark: SparkSession, source_dir: str, output_dir: str) -> IngestR
     quarantine_path = os.path.join(output_dir, "quarantine")
     write_clean_table(clean_readings(raw, sites), clean_path)
     quarantined_readings(raw, sites).write.mode("overwrite").parquet(quarantine_path)
-    counts = ingest_counts(raw, sites).first().asDict()
+    counts = stored_counts(spark, raw, clean_path, quarantine_path)
     # One small row of counts.
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(
         os.path.join(output_dir, "ingest_counts"))
