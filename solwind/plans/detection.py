@@ -17,6 +17,7 @@ Steps (all lazy Spark work except the bounded model pieces):
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,10 @@ from solwind.operators import features as fx
 from solwind.operators.iforest import Forest, fit_forest, score_forest
 from solwind.operators.ordering import exact_quantiles
 from solwind.operators.splits import positional_split
+from solwind.plans.reports import report_documents, write_reports
 from solwind.schema import DETECTOR_FEATURES, KEYS
-from solwind.session import cut_lineage
+from solwind.session import cut_lineage, scratch_path
+from solwind.sources.model_store import save_detector
 
 CONTAMINATION_GRID = (0.03, 0.05, 0.07, 0.08, 0.10, 0.12, 0.15)
 DEFAULT_CONTAMINATION = 0.09
@@ -130,13 +133,25 @@ def detection_report(run: DetectionRun) -> dict:
     }
 
 
+def store_detection(spark: SparkSession, run: DetectionRun, folder: str) -> None:
+    """Save a run: the forest with its feature names, site codes,
+    contamination and threshold; the sweep table; the scored test rows; and
+    the detector report as one JSON document."""
+    save_detector(spark, run.forest, run.threshold, run.contamination, run.codes, os.path.join(folder, "detector"))
+    run.sweep.write.mode("overwrite").parquet(os.path.join(folder, "contamination_sweep"))
+    run.test_scored.write.mode("overwrite").parquet(os.path.join(folder, "scored_test"))
+    write_reports(report_documents(spark, {"detector": detection_report(run)}), os.path.join(folder, "report"))
+
+
 _RUNS: dict = {}
 
 
 def cached_detection(spark: SparkSession, key: str, clean_factory) -> DetectionRun:
-    """One detection run per input folder and session, reused by the
-    metric queries that read its scored rows."""
+    """One detection run per input folder and session, saved under the
+    shared folder and reused by the queries that read its results."""
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:
-        _RUNS[k] = run_detection(clean_factory())
+        run = run_detection(clean_factory())
+        store_detection(spark, run, scratch_path(spark, "detection"))
+        _RUNS[k] = run
     return _RUNS[k]

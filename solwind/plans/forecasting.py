@@ -13,12 +13,14 @@ to the sample, not to the table.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solwind.operators import features as fx
+from solwind.operators import forecast_metrics as fm
 from solwind.operators import lstm
 from solwind.operators import sequences as sq
 from solwind.operators.iforest import Forest, score_forest
@@ -26,7 +28,7 @@ from solwind.operators.timeseries import mask_and_impute
 from solwind.plans import preprocess as pp
 from solwind.plans.detection import DetectionRun
 from solwind.schema import DETECTOR_FEATURES, KEYS, TARGETS
-from solwind.session import cut_lineage
+from solwind.session import cut_lineage, scratch_path
 
 SAMPLE_CAPS = {"train": 40_000, "val": 10_000, "test": 10_000}
 
@@ -101,6 +103,18 @@ def history_frame(spark: SparkSession, exp: Experiment) -> DataFrame:
                                        "seconds double, is_best int")
 
 
+def store_experiment(spark: SparkSession, exp: Experiment, folder: str) -> None:
+    """Save both models' weights, the training history, the forecasts and
+    the experiment table."""
+    lstm.weights_frame(spark, exp.fit_raw.params).write.mode("overwrite").parquet(os.path.join(folder, "weights_raw"))
+    lstm.weights_frame(spark, exp.fit_cleaned.params).write.mode("overwrite") \
+        .parquet(os.path.join(folder, "weights_cleaned"))
+    history_frame(spark, exp).write.mode("overwrite").parquet(os.path.join(folder, "training_history"))
+    exp.forecasts.write.mode("overwrite").parquet(os.path.join(folder, "forecasts"))
+    fm.experiment_table(fm.forecast_metrics(exp.forecasts)).coalesce(1).write.mode("overwrite") \
+        .json(os.path.join(folder, "report"))
+
+
 _RUNS: dict = {}
 
 
@@ -108,6 +122,7 @@ def cached_experiment(spark: SparkSession, key: str, clean_factory, detection_fa
                       prep_factory=None) -> Experiment:
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:
-        _RUNS[k] = run_experiment(clean_factory(), detection_factory(),
-                                  prep=prep_factory() if prep_factory else None)
+        exp = run_experiment(clean_factory(), detection_factory(), prep=prep_factory() if prep_factory else None)
+        store_experiment(spark, exp, scratch_path(spark, "experiment"))
+        _RUNS[k] = exp
     return _RUNS[k]
