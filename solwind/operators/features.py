@@ -196,3 +196,34 @@ LOCATION_CODE_SQL = """SELECT location_id, (row_number() OVER (ORDER BY location
 DROP_INCOMPLETE_SQL = """SELECT "timestamp", location_id, latitude, solar_capacity_kw, wind_capacity_kw, ghi_w_m2,
   ambient_temp_c, wind_speed_m_s, solar_power_kw, wind_power_kw, total_power_kw, anomaly, anomaly_type FROM clean
   WHERE COLUMNS(* EXCLUDE (received_at)) IS NOT NULL"""
+
+_SITE_ORDER = 'PARTITION BY location_id ORDER BY "timestamp"'
+
+SENSOR_FEATURES_BODY = f"""SELECT d."timestamp", d.location_id, d.latitude, d.solar_capacity_kw, d.wind_capacity_kw, d.ghi_w_m2,
+  d.ambient_temp_c, d.wind_speed_m_s, d.solar_power_kw, d.wind_power_kw, d.total_power_kw, d.anomaly, d.anomaly_type,
+  coalesce(d.ds, 0.0) AS solar_delta, coalesce(d.dw, 0.0) AS wind_delta, coalesce(d.dg, 0.0) AS ghi_delta,
+  coalesce(stddev_samp(d.solar_power_kw) OVER w6, 0.0) AS solar_power_kw_rstd6,
+  coalesce(stddev_samp(d.wind_power_kw) OVER w6, 0.0) AS wind_power_kw_rstd6,
+  coalesce(stddev_samp(d.ghi_w_m2) OVER w6, 0.0) AS ghi_w_m2_rstd6,
+  coalesce(avg(d.solar_power_kw) OVER w6, 0.0) AS solar_power_kw_rmean6,
+  coalesce(avg(d.wind_power_kw) OVER w6, 0.0) AS wind_power_kw_rmean6,
+  coalesce(avg(d.ghi_w_m2) OVER w6, 0.0) AS ghi_w_m2_rmean6,
+  CASE WHEN d.ghi_w_m2 > 10 THEN d.solar_power_kw / d.ghi_w_m2 ELSE 0.0 END AS ghi_solar_ratio,
+  d.solar_power_kw / greatest(d.solar_capacity_kw::DOUBLE, 1.0) AS solar_cap_util,
+  d.wind_power_kw / greatest(d.wind_capacity_kw::DOUBLE, 1.0) AS wind_cap_util,
+  CASE WHEN sum(d.ds) OVER w3 < 0.01 THEN 1.0 ELSE 0.0 END AS solar_zero_delta,
+  CASE WHEN sum(d.dw) OVER w3 < 0.01 THEN 1.0 ELSE 0.0 END AS wind_zero_delta,
+  hour(d."timestamp")::INTEGER AS hour, month(d."timestamp")::INTEGER AS month,
+  (hour(d."timestamp") >= 6 AND hour(d."timestamp") < 20)::INTEGER AS is_day, c.location_code
+  FROM (SELECT *, abs(solar_power_kw - lag(solar_power_kw) OVER ({_SITE_ORDER})) AS ds,
+               abs(wind_power_kw - lag(wind_power_kw) OVER ({_SITE_ORDER})) AS dw,
+               abs(ghi_w_m2 - lag(ghi_w_m2) OVER ({_SITE_ORDER})) AS dg FROM clean) d
+  JOIN (SELECT location_id, (row_number() OVER (ORDER BY location_id) - 1)::INTEGER AS location_code
+        FROM (SELECT DISTINCT location_id FROM clean)) c USING (location_id)
+  WINDOW w6 AS ({_SITE_ORDER} ROWS 5 PRECEDING), w3 AS ({_SITE_ORDER} ROWS 2 PRECEDING)"""
+
+SENSOR_CTE = "sensor AS (" + SENSOR_FEATURES_BODY + ")"
+
+FEATURE_VECTOR_BODY = ('SELECT location_id, "timestamp", ['
+                       + ", ".join(f"coalesce({c}::DOUBLE, 0.0)" for c in DETECTOR_FEATURES)
+                       + "] AS features, anomaly FROM sensor")

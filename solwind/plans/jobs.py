@@ -624,6 +624,8 @@ WIND_POWER_CURVE_SQL = pw.WIND_POWER_CURVE_SQL
 SIMULATE_SITE_POWER_SQL = pw.SIMULATE_SITE_POWER_SQL
 PHYSICS_RATIOS_SQL = with_clean(fx.PHYSICS_RATIOS_SQL)
 DROP_INCOMPLETE_SQL = with_clean(fx.DROP_INCOMPLETE_SQL)
+SENSOR_FEATURES_SQL = with_clean(fx.SENSOR_FEATURES_BODY)
+FEATURE_VECTOR_SQL = with_clean(fx.FEATURE_VECTOR_BODY, fx.SENSOR_CTE)
 CALENDAR_FEATURES_SQL = with_clean(fx.CALENDAR_FEATURES_SQL)
 SEASON_SQL = with_clean(fx.SEASON_SQL)
 CYCLICAL_ENCODING_SQL = with_clean(fx.CYCLICAL_ENCODING_SQL)
@@ -680,6 +682,8 @@ REFERENCE_SQL = {
     "simulate_site_power": SIMULATE_SITE_POWER_SQL,
     "physics_ratios": PHYSICS_RATIOS_SQL,
     "drop_incomplete": DROP_INCOMPLETE_SQL,
+    "sensor_features": SENSOR_FEATURES_SQL,
+    "feature_vector": FEATURE_VECTOR_SQL,
     "calendar_features": CALENDAR_FEATURES_SQL,
     "season": SEASON_SQL,
     "cyclical_encoding": CYCLICAL_ENCODING_SQL,
