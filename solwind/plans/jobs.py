@@ -656,6 +656,10 @@ SCALER_FIT_SQL = with_clean(pp.SCALER_FIT_SQL, *_POSITIONED, pp.SCALER_CTE)
 STANDARD_SCALE_SQL = with_clean(pp.STANDARD_SCALE_SQL, *_POSITIONED, pp.SCALER_CTE)
 FEATURE_MANIFEST_SQL = with_clean(pp.FEATURE_MANIFEST_SQL, *_POSITIONED)
 SPLIT_STORE_SQL = POSITIONAL_SPLIT_SQL
+_ENGINEERED = (*_FILLED, ts.OBSERVED_FILLED_CTE,
+               *pp.engineered_ctes(ts.LAG_FEATURES_SQL, ts.ROLLING_FEATURES_SQL))
+PREPROCESS_SQL = with_clean(pp.PROCESSED_SELECT_SQL, *_ENGINEERED)
+ALIGN_FEATURES_SQL = with_clean(pp.ALIGN_FEATURES_BODY, *_ENGINEERED, fx.SENSOR_CTE)
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -711,4 +715,6 @@ REFERENCE_SQL = {
     "standard_scale": STANDARD_SCALE_SQL,
     "feature_manifest": FEATURE_MANIFEST_SQL,
     "split_store": SPLIT_STORE_SQL,
+    "preprocess": PREPROCESS_SQL,
+    "align_features": ALIGN_FEATURES_SQL,
 }

@@ -21,8 +21,8 @@ from solwind.operators import features as fx
 from solwind.operators import timeseries as ts
 from solwind.operators.scaling import collect_scaler, scaler_fit, standard_scale
 from solwind.operators.splits import chronological_split, positional_split
-from solwind.schema import (LAG_SOURCE_COLUMNS, LAGS, READING_COLUMNS, ROLLING_WINDOWS, SCALED_COLUMNS,
-                            TARGETS)
+from solwind.schema import (DETECTOR_FEATURES, LAG_SOURCE_COLUMNS, LAGS, READING_COLUMNS, ROLLING_WINDOWS,
+                            SCALED_COLUMNS, TARGETS)
 from solwind.session import cut_lineage
 
 CALENDAR_COLUMNS = ["hour", "day_of_week", "month", "day_of_year", "is_weekend", "season",
@@ -129,3 +129,56 @@ FEATURE_MANIFEST_SQL = """SELECT s.split, coalesce(c.rows, 0)::BIGINT AS rows, 7
    'solar_capacity_kw', 'wind_capacity_kw'] AS scaled_cols
   FROM (VALUES ('train'), ('val'), ('test')) s(split)
   LEFT JOIN (SELECT split, count(*) AS rows FROM positioned GROUP BY split) c USING (split)"""
+
+# The whole processed table: observed rows with filled targets, site code,
+# calendar block, lags and rolling statistics, incomplete rows dropped, a
+# positional split and eight columns standardised with train statistics.
+
+_CALENDAR_SQL = """hour("timestamp")::INTEGER AS hour, (isodow("timestamp") - 1)::INTEGER AS day_of_week,
+  month("timestamp")::INTEGER AS month, dayofyear("timestamp")::INTEGER AS day_of_year,
+  (isodow("timestamp") - 1 >= 5)::INTEGER AS is_weekend, (month("timestamp") % 12 // 3)::INTEGER AS season,
+  sin(2 * pi() * hour("timestamp") / 24.0) AS hour_sin, cos(2 * pi() * hour("timestamp") / 24.0) AS hour_cos,
+  sin(2 * pi() * month("timestamp") / 12.0) AS month_sin, cos(2 * pi() * month("timestamp") / 12.0) AS month_cos,
+  sin(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS dow_sin, cos(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS dow_cos,
+  (hour("timestamp") >= 6 AND hour("timestamp") < 18)::INTEGER AS is_daytime"""
+
+
+def engineered_ctes(lag_sql: str, rolling_sql: str) -> tuple[str, ...]:
+    """CTEs ``lagged``, ``rolled``, ``codes``, ``engineered``, ``processed_complete``,
+    ``processed_positioned`` and ``processed_scaler`` over ``observed``."""
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in PROCESSED_COLUMNS)
+    scaler = " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", avg({c}::DOUBLE) AS mean, "
+        f"CASE WHEN coalesce(stddev_pop({c}::DOUBLE), 0) = 0 THEN 1.0 ELSE stddev_pop({c}::DOUBLE) END AS scale "
+        f"FROM processed_positioned WHERE split = 'train'" for c in SCALED_COLUMNS)
+    return (
+        f"lagged AS ({lag_sql})",
+        f"rolled AS ({rolling_sql})",
+        "codes AS (SELECT location_id, (row_number() OVER (ORDER BY location_id) - 1)::INTEGER AS location_code "
+        "FROM (SELECT DISTINCT location_id FROM clean))",
+        "engineered AS (SELECT o.*, c.location_code, " + _CALENDAR_SQL + ", "
+        + ", ".join(f"l.{c}" for c in LAG_COLUMNS) + ", " + ", ".join(f"r.{c}" for c in ROLLING_COLUMNS)
+        + ' FROM observed o JOIN lagged l USING (location_id, "timestamp") JOIN rolled r USING (location_id, "timestamp")'
+        + " JOIN codes c USING (location_id))",
+        f"processed_complete AS (SELECT * FROM engineered WHERE {not_null})",
+        """processed_positioned AS (
+  SELECT *, CASE WHEN i < floor(n * 0.70::DOUBLE) THEN 'train' WHEN i < floor(n * 0.85::DOUBLE) THEN 'val'
+                 ELSE 'test' END AS split
+  FROM (SELECT *, row_number() OVER (ORDER BY location_id, "timestamp") - 1 AS i, count(*) OVER () AS n
+        FROM processed_complete))""",
+        f"processed_scaler AS ({scaler})",
+    )
+
+
+PROCESSED_SELECT_SQL = "SELECT " + ", ".join(
+    (f"(p.{c}::DOUBLE - (SELECT mean FROM processed_scaler WHERE \"column\" = '{c}')) / "
+     f"(SELECT scale FROM processed_scaler WHERE \"column\" = '{c}') AS {c}") if c in SCALED_COLUMNS else f"p.{c}"
+    for c in PROCESSED_COLUMNS) + ", p.split FROM processed_positioned p"
+
+PROCESSED_CTE = "processed AS (" + PROCESSED_SELECT_SQL + ")"
+
+ALIGN_FEATURES_BODY = ('SELECT p.location_id, p."timestamp", p.split, CASE WHEN s.location_id IS NULL THEN ['
+                       + ", ".join("0.0" for _ in DETECTOR_FEATURES) + "] ELSE ["
+                       + ", ".join(f"coalesce(s.{c}::DOUBLE, 0.0)" for c in DETECTOR_FEATURES)
+                       + '] END AS sf_features FROM processed_positioned p LEFT JOIN sensor s '
+                       'ON s.location_id = p.location_id AND s."timestamp" = p."timestamp"')
