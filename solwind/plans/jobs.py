@@ -660,6 +660,7 @@ _ENGINEERED = (*_FILLED, ts.OBSERVED_FILLED_CTE,
                *pp.engineered_ctes(ts.LAG_FEATURES_SQL, ts.ROLLING_FEATURES_SQL))
 PREPROCESS_SQL = with_clean(pp.PROCESSED_SELECT_SQL, *_ENGINEERED)
 ALIGN_FEATURES_SQL = with_clean(pp.ALIGN_FEATURES_BODY, *_ENGINEERED, fx.SENSOR_CTE)
+SEQUENCE_WINDOWS_SQL = with_clean(pp.SEQUENCE_WINDOWS_BODY, *_ENGINEERED, pp.PROCESSED_CTE)
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -717,4 +718,5 @@ REFERENCE_SQL = {
     "split_store": SPLIT_STORE_SQL,
     "preprocess": PREPROCESS_SQL,
     "align_features": ALIGN_FEATURES_SQL,
+    "sequence_windows": SEQUENCE_WINDOWS_SQL,
 }

@@ -21,7 +21,7 @@ from solwind.operators import features as fx
 from solwind.operators import timeseries as ts
 from solwind.operators.scaling import collect_scaler, scaler_fit, standard_scale
 from solwind.operators.splits import chronological_split, positional_split
-from solwind.schema import (DETECTOR_FEATURES, LAG_SOURCE_COLUMNS, LAGS, READING_COLUMNS, ROLLING_WINDOWS,
+from solwind.schema import (DETECTOR_FEATURES, FORECAST_FEATURES, LAG_SOURCE_COLUMNS, LAGS, READING_COLUMNS, ROLLING_WINDOWS,
                             SCALED_COLUMNS, TARGETS)
 from solwind.session import cut_lineage
 
@@ -182,3 +182,9 @@ ALIGN_FEATURES_BODY = ('SELECT p.location_id, p."timestamp", p.split, CASE WHEN
                        + ", ".join(f"coalesce(s.{c}::DOUBLE, 0.0)" for c in DETECTOR_FEATURES)
                        + '] END AS sf_features FROM processed_positioned p LEFT JOIN sensor s '
                        'ON s.location_id = p.location_id AND s."timestamp" = p."timestamp"')
+
+SEQUENCE_WINDOWS_BODY = ("SELECT location_id, \"timestamp\", split, x, y FROM (SELECT location_id, \"timestamp\", split, "
+                         "list([" + ", ".join(f"{c}::FLOAT" for c in FORECAST_FEATURES) + "]) OVER ("
+                         "PARTITION BY location_id, split ORDER BY \"timestamp\" "
+                         "ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS x, ["
+                         + ", ".join(f"{c}::FLOAT" for c in TARGETS) + "] AS y FROM processed) WHERE len(x) = 24")
