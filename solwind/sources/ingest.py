@@ -149,7 +149,7 @@ class IngestResult:
 
 def run_ingest(spark: SparkSession, source_dir: str, output_dir: str) -> IngestResult:
     """Full load: read ``readings`` and ``sites`` from ``source_dir``, write the
-    clean table (partitioned by day), the quarantine and a counts JSON under
+    clean table (partitioned by month), the quarantine and a counts JSON under
     ``output_dir``.
 
     Re-running on the same input rewrites the same tables.
