@@ -75,6 +75,17 @@ def hash_uniform(seed: int, *parts, purpose: str = "") -> Column:
     return (as_int + F.lit(0.5)) / F.lit(TWO_POW_52)
 
 
+DRAW_BITS = 60
+
+
+def hash_draw(seed: int, *parts, purpose: str = "") -> Column:
+    """A repeatable draw spread uniformly over ``[0, 2^60)``: the first 15 hex
+    digits of md5(seed|parts|purpose) as a long.  Any engine with md5 gives
+    the same value, so samples drawn with it can be stated in SQL."""
+    pieces = [F.lit(str(seed))] + [col_(p).cast("string") for p in parts] + [F.lit(purpose)]
+    return F.conv(F.substring(F.md5(F.concat_ws("|", *pieces)), 1, DRAW_BITS // 4), 16, 10).cast("long")
+
+
 def hash_order_key(seed: int, *parts, purpose: str = "") -> Column:
     """A repeatable 64-bit sort key (cheaper than md5) for random orders."""
     return F.xxhash64(F.lit(seed), F.lit(purpose), *[col_(p) for p in parts])

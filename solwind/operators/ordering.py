@@ -136,10 +136,11 @@ def global_running_sums(df: DataFrame, order: list, weights: dict, buckets: int
     return ranged.withColumns(cols).drop("_bucket", *[f"_w_{k}" for k in weights])
 
 
-def smallest_by_hash(df: DataFrame, n: int, draw: Column, tie_cols: list, total: int | None = None) -> DataFrame:
-    """The ``n`` rows with the smallest ``draw`` (a uniform 64-bit hash),
-    ties broken by ``tie_cols``: a repeatable uniform sample without
-    replacement.
+def smallest_by_hash(df: DataFrame, n: int, draw: Column, tie_cols: list, total: int | None = None,
+                     low: float = -(2.0 ** 63), span: float = 2.0 ** 64) -> DataFrame:
+    """The ``n`` rows with the smallest ``draw`` (a hash spread uniformly over
+    ``[low, low + span)``, by default a signed 64-bit hash), ties broken by
+    ``tie_cols``: a repeatable uniform sample without replacement.
 
     A plain ``orderBy(draw).limit(n)`` sends every partition's own top ``n``
     to one task, which is partitions x n rows on a large table.  Instead a
@@ -156,7 +157,7 @@ def smallest_by_hash(df: DataFrame, n: int, draw: Column, tie_cols: list, total:
         if frac >= 1.0:
             candidates = df
         else:
-            bound = int(-(2 ** 63) + frac * 2.0 ** 64)
+            bound = int(low + frac * span)
             candidates = df.filter(draw < F.lit(bound))
             if candidates.count() < n:
                 frac = min(1.0, frac * 2)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solwind.functions.expressions import hash_order_key
+from solwind.functions.expressions import DRAW_BITS, hash_draw
 from solwind.operators.ordering import smallest_by_hash
 from solwind.schema import FORECAST_FEATURES, TARGETS
 
@@ -56,8 +56,9 @@ def sample_window_keys(numbered: DataFrame, split: str, n: int | None, seed: int
     eligible = numbered.filter((F.col("split") == split) & (F.col("_i") >= history)).select(*WINDOW_KEYS, "_i")
     if n is None:
         return eligible
-    draw = hash_order_key(seed, *WINDOW_KEYS, purpose="sample")
-    return smallest_by_hash(eligible.withColumn("_d", draw), n, F.col("_d"), WINDOW_KEYS).drop("_d")
+    draw = hash_draw(seed, *WINDOW_KEYS, purpose="sample")
+    return smallest_by_hash(eligible.withColumn("_d", draw), n, F.col("_d"), WINDOW_KEYS,
+                            low=0.0, span=2.0 ** DRAW_BITS).drop("_d")
 
 
 def gather_windows(numbered: DataFrame, keys: DataFrame, history: int = 24, bounded: bool = True) -> DataFrame:

@@ -661,6 +661,7 @@ _ENGINEERED = (*_FILLED, ts.OBSERVED_FILLED_CTE,
 PREPROCESS_SQL = with_clean(pp.PROCESSED_SELECT_SQL, *_ENGINEERED)
 ALIGN_FEATURES_SQL = with_clean(pp.ALIGN_FEATURES_BODY, *_ENGINEERED, fx.SENSOR_CTE)
 SEQUENCE_WINDOWS_SQL = with_clean(pp.SEQUENCE_WINDOWS_BODY, *_ENGINEERED, pp.PROCESSED_CTE)
+SAMPLE_N_SQL = with_clean(pp.SAMPLE_N_BODY, *_ENGINEERED, pp.PROCESSED_CTE)
 
 REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -719,4 +720,5 @@ REFERENCE_SQL = {
     "preprocess": PREPROCESS_SQL,
     "align_features": ALIGN_FEATURES_SQL,
     "sequence_windows": SEQUENCE_WINDOWS_SQL,
+    "sample_n": SAMPLE_N_SQL,
 }

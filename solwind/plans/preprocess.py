@@ -188,3 +188,12 @@ SEQUENCE_WINDOWS_BODY = ("SELECT location_id, \"timestamp\", split, x, y FROM (S
                          "PARTITION BY location_id, split ORDER BY \"timestamp\" "
                          "ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS x, ["
                          + ", ".join(f"{c}::FLOAT" for c in TARGETS) + "] AS y FROM processed) WHERE len(x) = 24")
+
+# Keys of at most 40,000 training windows with the smallest md5 draws (seed 42).
+SAMPLE_N_BODY = """SELECT location_id, "timestamp", split FROM (
+  SELECT location_id, "timestamp", split,
+         row_number() OVER (PARTITION BY location_id, split ORDER BY "timestamp") - 1 AS i FROM processed)
+  WHERE split = 'train' AND i >= 24
+  ORDER BY ('0x' || substr(md5(concat_ws('|', '42', location_id, "timestamp"::VARCHAR, split, 'sample')), 1, 15))::BIGINT,
+           location_id, "timestamp", split
+  LIMIT 40000"""
