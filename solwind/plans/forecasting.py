@@ -28,7 +28,7 @@ from solwind.operators.timeseries import mask_and_impute
 from solwind.plans import preprocess as pp
 from solwind.plans.detection import DetectionRun
 from solwind.schema import DETECTOR_FEATURES, KEYS, TARGETS
-from solwind.session import cut_lineage, scratch_path
+from solwind.session import checkpoint_partitions, cut_lineage, scratch_path
 
 SAMPLE_CAPS = {"train": 40_000, "val": 10_000, "test": 10_000}
 
@@ -64,8 +64,10 @@ class Experiment:
 
 def sampled_windows(numbered: DataFrame, keys: DataFrame, capped: bool) -> DataFrame:
     """Windows of the sampled keys; the request table is broadcast only when
-    a sample cap bounds it."""
-    return cut_lineage(sq.gather_windows(numbered, keys, bounded=capped))
+    a sample cap bounds it.  They are saved as a reliable checkpoint, not as
+    Parquet: the models read whole rows, and a checkpoint avoids decoding
+    624-element arrays through the columnar reader."""
+    return checkpoint_partitions(sq.gather_windows(numbered, keys, bounded=capped))
 
 
 def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, epochs: int = 15,
