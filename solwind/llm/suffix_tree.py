@@ -24,7 +24,7 @@ from solwind.session import cut_lineage
 DEPTH = 5
 SYMBOLS = 256
 #: Parameters of the tree at most (its strongest contexts stay), and words whose counts every task holds.
-TREE_ENTRIES, HELD_WORDS = 2_000_000, 1 << 17
+TREE_ENTRIES, HELD_WORDS = 1_000_000, 1 << 17
 END_OF_TEXT = 0
 
 _TAG = 48  # a context's length sits above its symbols
@@ -77,25 +77,43 @@ class SuffixTree:
         return out
 
 
-def grow_tree(entries, states) -> SuffixTree:
+def grow_tree(states: pd.DataFrame, entries: pd.DataFrame) -> SuffixTree:
     """Smooth the counts of kept contexts, from short ones to long ones.
 
-    ``states`` has d, ctx, total and kinds (different next symbols); ``entries`` has d, key and n.
+    ``states`` has state (context and length, packed), total and kinds
+    (different next symbols); ``entries`` has entry (the same with a next
+    symbol) and n.
     """
-    states, entries = states.sort_values(["d", "ctx"]), entries.sort_values(["d", "key"])
-    tag = lambda t, c: t[c].to_numpy(np.uint64) | (t["d"].to_numpy(np.uint64) << np.uint64(_TAG))
+    states, entries = states.sort_values("state"), entries.sort_values("entry")
     kinds, total = states["kinds"].to_numpy(float), states["total"].to_numpy(float)
-    tree = SuffixTree(tag(states, "ctx"), np.log(kinds / (total + kinds)), tag(entries, "key"), np.zeros(len(entries)))
-    depth, keys, n = entries["d"].to_numpy(), entries["key"].to_numpy(np.uint64), entries["n"].to_numpy(float)
+    tree = SuffixTree(states["state"].to_numpy(np.uint64), np.log(kinds / (total + kinds)),
+                      entries["entry"].to_numpy(np.uint64), np.zeros(len(entries)))
+    n = entries["n"].to_numpy(float)
     for d in range(DEPTH + 1):
-        now = depth == d
+        now = tree.entries >> np.uint64(_TAG) == d
         if now.any():
-            state, _ = tree._find(tree.states, (keys[now] >> np.uint64(8)) | np.uint64(d << _TAG))
-            shorter = np.exp(tree.log_probability(keys[now], d - 1))
+            keys = _low(tree.entries[now], d + 1)
+            state, _ = tree._find(tree.states, (keys >> np.uint64(8)) | np.uint64(d << _TAG))
+            shorter = np.exp(tree.log_probability(keys, d - 1))
             tree.value[now] = np.log((n[now] + kinds[state] * shorter) / (total[state] + kinds[state]))
     return tree
 
 
+def largest(rows: DataFrame, value: str, size: str, room: int) -> DataFrame:
+    """The rows with the largest ``value``, as many classes of similar values as have ``room`` by the sum of ``size``.
+
+    Only the classes' sums reach the driver, so nothing is ordered.
+    """
+    group = F.floor(F.log(value) * 16)
+    cut, used = float("inf"), 0
+    for r in sorted(rows.groupBy(group.alias("g")).agg(F.sum(size).alias("size")).collect(), key=lambda r: -r["g"]):
+        used += r["size"]
+        if used > room:
+            break
+        cut = r["g"]
+    return rows.filter(group >= cut)
+
+
 def count_corpus(training: DataFrame) -> DataFrame:
     """Counts over all of ``training`` (text): word (true: a word hash, false: packed symbols), key, n."""
 
@@ -123,20 +141,15 @@ def learn_tree(counts: DataFrame) -> SuffixTree:
     totals = nodes.groupBy("d", "ctx").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
     nodes = cut_lineage(nodes.join(totals, ["d", "ctx"]))
     shorter = nodes.select((F.col("d") + 1).alias("d"), F.col("key").alias("suffix"), (F.col("n") / F.col("total")).alias("p"))
-    gains = (nodes.withColumn("suffix", F.expr(low("key", "d"))).join(shorter, ["d", "suffix"], "left")
-             .groupBy("d", "ctx", "total", "kinds")
-             .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.coalesce("p", F.lit(1 / SYMBOLS)))).alias("gain"))
-             .filter((F.col("d") == 0) | (F.col("gain") > F.col("kinds") * F.log("total") / 2))
-             .withColumn("gain", F.when(F.col("d") == 0, float("inf")).otherwise(F.col("gain"))))
-    # Every context has an entry, so this limit bounds the states too.
-    states = gains.orderBy(F.desc("gain"), "d", "ctx").limit(TREE_ENTRIES // 8).toPandas()
-    states = states[states["kinds"].cumsum() <= TREE_ENTRIES]
-    least = float(states["gain"].min()) if len(states) else 0.0
-    chosen = gains.filter(F.col("gain") >= least).select("d", "ctx")
-    entries = nodes.join(chosen, ["d", "ctx"], "left_semi").select("d", "key", "n").toPandas()
-    known = states.set_index(["d", "ctx"]).index
-    entries = entries[pd.MultiIndex.from_arrays([entries["d"], entries["key"].to_numpy() >> 8]).isin(known)]
-    return grow_tree(entries, states)
+    gains = cut_lineage(
+        nodes.withColumn("suffix", F.expr(low("key", "d"))).join(shorter, ["d", "suffix"], "left")
+        .groupBy("d", "ctx", "total", "kinds")
+        .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.coalesce("p", F.lit(1 / SYMBOLS)))).alias("gain"))
+        .filter((F.col("d") == 0) | (F.col("gain") > F.col("kinds") * F.log("total") / 2)))
+    chosen = gains.filter("d = 0").unionByName(largest(gains.filter("d > 0"), "gain", "kinds", TREE_ENTRIES))
+    tagged = lambda key: F.shiftleft(F.col("d").cast("long"), _TAG).bitwiseOR(F.col(key))
+    entries = nodes.join(chosen.select("d", "ctx"), ["d", "ctx"], "left_semi").select(tagged("key").alias("entry"), "n")
+    return grow_tree(chosen.select(tagged("ctx").alias("state"), "total", "kinds").toPandas(), entries.toPandas())
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -153,7 +166,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = counts.filter("word").select("key", F.col("n").alias("c"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
-    held = vocabulary.orderBy(F.desc("c"), "key").limit(HELD_WORDS).toPandas()
+    held = largest(vocabulary.withColumn("one", F.lit(1)), "c", "one", HELD_WORDS).toPandas()
     held["key"] = held["key"].to_numpy(np.int64).astype(np.uint64)
     held = held.sort_values("key")
     symbols = counts.filter("not word").select("key", "n")
