@@ -104,13 +104,20 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages
 
 
 def calibrate(model: LanguageModel, logits: np.ndarray, labels: np.ndarray) -> None:
-    """Choose the temperature under which the true languages of held-back rows are likeliest."""
+    """Choose the temperature under which the true languages of held-back rows are likeliest.
+
+    One further row of unknown language is counted in, so that a few rows,
+    all predicted rightly, can't make the model certain.
+    """
     if len(labels):
-        loss = {t: -np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in np.geomspace(0.05, 20, 49)}
-        model.temperature = float(min(loss, key=loss.get))
+        def loss(t: float) -> float:
+            log = np.log(softmax(logits / t) + 1e-12)
+            return -log[np.arange(len(labels)), labels].mean() - log.mean() / len(labels)
+
+        model.temperature = float(min(np.geomspace(0.05, 20, 49), key=loss))
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 800, seed: int = 5) -> LanguageModel | None:
+def train_language_model(labelled: DataFrame, per_language: int = 300, seed: int = 5) -> LanguageModel | None:
     """Fit and calibrate on at most ``per_language`` whole texts of each lang value in ``labelled`` (doc_id, text, lang).
 
     None if no row has both a lang and a letter in its text.
@@ -120,23 +127,23 @@ def train_language_model(labelled: DataFrame, per_language: int = 800, seed: int
     def bags(batches):
         for batch in slices(batches):
             parts = list(subwords(batch.column("text")))
-            buckets, counts = [], []
+            buckets, shares = [], []
             for i in range(len(batch)):
                 found, n = np.unique(np.concatenate([b[s[i] : e[i]] for b, s, e in parts]), return_counts=True)
-                buckets.append(found.astype(np.int32))
-                counts.append(n.astype(np.int32))
+                buckets.append(found.astype(np.uint16).tobytes())
+                shares.append((n / n.sum()).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id").cast(pa.int64()), "lang": batch.column("lang"), "buckets": buckets, "counts": counts},
-                schema=pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("buckets", pa.list_(pa.int32())),
-                                  ("counts", pa.list_(pa.int32()))]))
+                {"doc_id": batch.column("doc_id").cast(pa.int64()), "lang": batch.column("lang"), "buckets": buckets, "shares": shares},
+                schema=pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("buckets", pa.binary()),
+                                  ("shares", pa.binary())]))
 
-    sample = rows.mapInArrow(bags, "doc_id long, lang string, buckets array<int>, counts array<int>").toPandas()
+    sample = rows.mapInArrow(bags, "doc_id long, lang string, buckets binary, shares binary").toPandas()
     sample = sample[sample["buckets"].map(len) > 0].sort_values("doc_id", kind="stable")
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
     labels = sample["lang"].map(languages.index).to_numpy()
-    bags_ = [(np.asarray(b), np.asarray(n) / np.sum(n)) for b, n in zip(sample["buckets"], sample["counts"])]
+    bags_ = [(np.frombuffer(b, np.uint16), np.frombuffer(n, np.float32)) for b, n in zip(sample["buckets"], sample["shares"])]
     held = np.random.default_rng(seed).random(len(bags_)) < 0.2
     if held.all():
         held[:] = False

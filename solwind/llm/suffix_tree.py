@@ -24,7 +24,7 @@ from solwind.session import cut_lineage
 DEPTH = 5
 SYMBOLS = 256
 #: Parameters of the tree at most (its strongest contexts stay), and words whose counts every task holds.
-TREE_ENTRIES, HELD_WORDS = 1_000_000, 1 << 17
+TREE_ENTRIES, HELD_WORDS = 400_000, 1 << 16
 END_OF_TEXT = 0
 
 _TAG = 48  # a context's length sits above its symbols
@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = counts.filter("word").select("key", F.col("n").alias("c"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
-    held = largest(vocabulary.withColumn("one", F.lit(1)), "c", "one", HELD_WORDS).toPandas()
+    held = largest(vocabulary.withColumn("one", F.lit(1)), "c", "one", HELD_WORDS).select("key", "c").toPandas()
     held["key"] = held["key"].to_numpy(np.int64).astype(np.uint64)
     held = held.sort_values("key")
     symbols = counts.filter("not word").select("key", "n")
