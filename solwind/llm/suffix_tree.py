@@ -118,7 +118,7 @@ def count_corpus(training: DataFrame) -> DataFrame:
     """Counts over all of ``training`` (text): word (true: a word hash, false: packed symbols), key, n."""
 
     def count(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             words, _ = word_hashes(*flat_bytes(batch.column("text")))
             for word, keys in ((True, words), (False, contexts(batch.column("text"))[0])):
                 found, n = np.unique(keys, return_counts=True)
