@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solwind.session import cut_lineage
+
 #: Each rule's failure; its place in this order is its bit.  Add rules at the end only.
 RULES = {
     "too_few_words": "n_words < 10",
@@ -36,7 +38,9 @@ def measure(docs: DataFrame, window: int = 5) -> DataFrame:
 
     n_repeat_words counts the words inside runs of ``window`` words found
     twice or more in the text, the first run included.  A null or empty text
-    has no words and fails the first rule.  Other columns are ignored.
+    has no words and fails the first rule.  Other columns are ignored.  The
+    ledger is written once under the shared checkpoint folder, so filters on
+    it never run a rule again.
     """
     word = lambda i: F.col("words")[i]
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -66,7 +70,7 @@ def measure(docs: DataFrame, window: int = 5) -> DataFrame:
                           F.lit(0), lambda total, n: total + n)
     measured = found.select(*counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0).cast("long") for i, rule in enumerate(RULES.values())]
-    return measured.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    return cut_lineage(measured.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits)))
 
 
 def apply_policy(ledger: DataFrame, version: int) -> DataFrame:
