@@ -98,7 +98,8 @@ def _original_value(numbered: DataFrame, rows: DataFrame, row_col: str) -> DataF
     ).drop(*FAULT_COLUMNS)
 
 
-def fault_effects(numbered: DataFrame, plan: DataFrame, seed: int = 42, through: str = "noise_burst") -> DataFrame:
+def fault_effects(numbered: DataFrame, plan: DataFrame, seed: int = 42, through: str = "noise_burst",
+                  relabel: bool = True) -> DataFrame:
     """Per touched (site, row): value to set and factor to apply for each
     fault column, and the last fault type applied to the row.
 
@@ -168,31 +169,35 @@ def fault_effects(numbered: DataFrame, plan: DataFrame, seed: int = 42, through:
     return row_stage.join(per_row, ["location_id", "row_no"], "left")
 
 
-def apply_effects(numbered: DataFrame, effects: DataFrame) -> DataFrame:
-    """Readings with the effects applied and labels rewritten."""
+def apply_effects(numbered: DataFrame, effects: DataFrame, relabel: bool = True) -> DataFrame:
+    """Readings with the effects applied and their rows labelled; with
+    ``relabel`` all other rows become normal, else they keep their labels."""
     names = F.create_map(*[x for k, v in STAGE.items() for x in (F.lit(v), F.lit(k))])
     out = numbered.join(effects, ["location_id", "row_no"], "left")
     cols = {}
     for c in FAULT_COLUMNS:
         base = F.when(F.col(f"{c}__is_set").isNotNull(), F.col(f"{c}__set")).otherwise(F.col(c))
         cols[c] = F.when(F.col(f"{c}__mult").isNotNull(), base * F.col(f"{c}__mult")).otherwise(base)
-    cols["anomaly"] = F.when(F.col("last_stage").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("int")
-    cols["anomaly_type"] = F.when(F.col("last_stage").isNotNull(), names[F.col("last_stage")]).otherwise(F.lit("none"))
+    cols["anomaly"] = F.when(F.col("last_stage").isNotNull(), F.lit(1)).otherwise(F.lit(0) if relabel else F.col("anomaly")).cast("int")
+    cols["anomaly_type"] = F.when(F.col("last_stage").isNotNull(), names[F.col("last_stage")]).otherwise(
+        F.lit("none") if relabel else F.col("anomaly_type"))
     return out.withColumns(cols)
 
 
-def inject_faults(df: DataFrame, rate: float = 0.025, seed: int = 42, through: str = "noise_burst") -> DataFrame:
+def inject_faults(df: DataFrame, rate: float = 0.025, seed: int = 42, through: str = "noise_burst",
+                  relabel: bool = True) -> DataFrame:
     """Corrupt a readings table with labelled faults; returns the 13 reading
     columns.  The same seed gives the same output."""
     numbered = number_rows(df.select(*READING_COLUMNS))
     plan = fault_plan(numbered.select("location_id"), rate, seed)
     effects = fault_effects(numbered, plan, seed, through)
-    return apply_effects(numbered, effects).select(*READING_COLUMNS)
+    return apply_effects(numbered, effects, relabel).select(*READING_COLUMNS)
 
 
 def inject_stage(df: DataFrame, through: str, rate: float = 0.025, seed: int = 42) -> DataFrame:
-    """Rows after applying fault types up to ``through``, with labels."""
-    return inject_faults(df, rate, seed, through).select(
+    """Rows after applying fault types up to ``through``; rows that no fault
+    touches stay as they are, labels included."""
+    return inject_faults(df, rate, seed, through, relabel=False).select(
         *KEYS, "solar_power_kw", "wind_power_kw", "anomaly", "anomaly_type")
 
 
@@ -229,7 +234,7 @@ def _event_draw_sql(purpose: str, extra: str = "") -> str:
 _CLEAN_FOR_FAULTS = CLEAN_READINGS_CTE.strip()
 
 
-def inject_sql(through: str, columns: list[str]) -> str:
+def inject_sql(through: str, columns: list[str], relabel: bool = True) -> str:
     """Reference SQL for the readings after fault types up to ``through``
     (rate 0.025, seed 42), over the clean-readings expression."""
     last = STAGE[through]
@@ -240,10 +245,10 @@ def inject_sql(through: str, columns: list[str]) -> str:
             base = f"CASE WHEN s_{c}.is_set THEN s_{c}.set_to ELSE r.{c} END"
             cols.append(f"CASE WHEN m_{c}.factor IS NOT NULL THEN ({base}) * m_{c}.factor ELSE {base} END AS {c}")
         elif c == "anomaly":
-            cols.append("CASE WHEN g.last_stage IS NULL THEN 0 ELSE 1 END::INTEGER AS anomaly")
+            cols.append(f"CASE WHEN g.last_stage IS NULL THEN {'0' if relabel else 'r.anomaly'} ELSE 1 END::INTEGER AS anomaly")
         elif c == "anomaly_type":
             cols.append("CASE g.last_stage WHEN 1 THEN 'spike' WHEN 2 THEN 'dropout' WHEN 3 THEN 'stuck' "
-                        "WHEN 4 THEN 'noise_burst' ELSE 'none' END AS anomaly_type")
+                        "WHEN 4 THEN 'noise_burst' ELSE " + ("'none'" if relabel else "r.anomaly_type") + " END AS anomaly_type")
         else:
             cols.append(f"r.{c}")
     joins = "".join(

@@ -93,6 +93,18 @@ def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, ep
     return Experiment(raw, cleaned, win_raw["test"], keys["train"], fit_raw, fit_clean, forecasts)
 
 
+def forecast_windows(processed: DataFrame, params: dict, split: str | None = None) -> DataFrame:
+    """Forecasts of every window of the processed table, or of one split."""
+    rows = processed if split is None else processed.filter(F.col("split") == split)
+    return lstm.predict(sq.sequence_windows(rows).withColumn("x_flat", F.flatten("x")), params)
+
+
+def raw_test_forecasts(exp: Experiment) -> DataFrame:
+    """Both models' forecasts of every raw test window."""
+    return forecast_windows(exp.raw, exp.fit_raw.params, "test").withColumn("model", F.lit("raw")).unionByName(
+        forecast_windows(exp.raw, exp.fit_cleaned.params, "test").withColumn("model", F.lit("cleaned")))
+
+
 def history_frame(spark: SparkSession, exp: Experiment) -> DataFrame:
     """Per model and epoch: losses (6 dp), seconds and the kept epoch."""
     rows = []

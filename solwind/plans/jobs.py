@@ -506,8 +506,8 @@ def lstm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lstm_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _experiment(spark, tables_dir).forecasts.filter(F.col("model") == "raw").select(
-        *KEYS, "target", "actual", "predicted")
+    exp = _experiment(spark, tables_dir)
+    return fc.forecast_windows(exp.raw, exp.fit_raw.params).select(*KEYS, "target", "actual", "predicted")
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,7 +515,7 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.forecast_metrics(_experiment(spark, tables_dir).forecasts)
+    return fm.forecast_metrics(fc.raw_test_forecasts(_experiment(spark, tables_dir)))
 
 
 def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,11 +523,11 @@ def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def residual_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.residual_distribution(_experiment(spark, tables_dir).forecasts)
+    return fm.residual_distribution(fc.raw_test_forecasts(_experiment(spark, tables_dir)))
 
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.forecast_vs_actual(_experiment(spark, tables_dir).forecasts)
+    return fm.forecast_vs_actual(fc.raw_test_forecasts(_experiment(spark, tables_dir)))
 
 
 def forecast_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,7 +539,7 @@ def average_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fm.experiment_table(_forecast_metrics(spark, tables_dir))
+    return fm.experiment_table(fm.forecast_metrics(_experiment(spark, tables_dir).forecasts))
 
 
 # --------------------------------------------------------------------------
@@ -642,10 +642,10 @@ LAG_FEATURES_SQL = with_clean(ts.LAG_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_
 ROLLING_FEATURES_SQL = with_clean(ts.ROLLING_FEATURES_SQL, *_FILLED, ts.OBSERVED_FILLED_CTE)
 FAULT_PLAN_SQL = with_clean(flt.FAULT_PLAN_SQL)
 _STAGE_COLUMNS = [*KEYS, "solar_power_kw", "wind_power_kw", "anomaly", "anomaly_type"]
-INJECT_SPIKE_SQL = flt.inject_sql("spike", _STAGE_COLUMNS)
-INJECT_DROPOUT_SQL = flt.inject_sql("dropout", _STAGE_COLUMNS)
-INJECT_STUCK_SQL = flt.inject_sql("stuck", _STAGE_COLUMNS)
-INJECT_NOISE_BURST_SQL = flt.inject_sql("noise_burst", _STAGE_COLUMNS)
+INJECT_SPIKE_SQL = flt.inject_sql("spike", _STAGE_COLUMNS, relabel=False)
+INJECT_DROPOUT_SQL = flt.inject_sql("dropout", _STAGE_COLUMNS, relabel=False)
+INJECT_STUCK_SQL = flt.inject_sql("stuck", _STAGE_COLUMNS, relabel=False)
+INJECT_NOISE_BURST_SQL = flt.inject_sql("noise_burst", _STAGE_COLUMNS, relabel=False)
 INJECT_FAULTS_SQL = flt.inject_sql("noise_burst", READING_COLUMNS)
 _COMPLETE = (*_FILLED, ts.OBSERVED_FILLED_CTE, pp.COMPLETE_CTE)
 _POSITIONED = (*_COMPLETE, pp.POSITIONAL_CTE)

@@ -46,9 +46,10 @@ def partition_value(ts="timestamp") -> F.Column:
 def write_clean_table(clean: DataFrame, path: str) -> None:
     """Write a clean readings table partitioned by month.  The rebalance
     hint lets adaptive execution split a large month into several files and
-    merge small ones, instead of one file per month and task."""
+    merge small ones, instead of one file per month and task.  A full load
+    replaces the whole table: months that the new data lacks go."""
     clean.withColumn(PARTITION_COLUMN, partition_value()).hint("rebalance", PARTITION_COLUMN) \
-        .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +59,7 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def write_splits(df: DataFrame, path: str) -> None:
     """Write a table with a ``split`` column, one folder per split, so a
     reader of one split prunes the others."""
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
 
 
 def read_splits(spark: SparkSession, path: str, splits=("train", "val", "test")) -> DataFrame:
