@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solwind.llm.samples import labelled_sample
-from solwind.llm.text_arrays import flat_bytes, slices
+from solwind.llm.text_arrays import flat_bytes, slices, small_batches
 
 ORDERS = (2, 3, 4)
 BUCKET_BITS = 15
@@ -122,6 +122,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 300, seed: int
 
     None if no row has both a lang and a letter in its text.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled_sample(labelled.filter(F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang"), "lang", per_language, seed)
 
     def bags(batches):
@@ -159,6 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, least: floa
     Only the text is read.  A text that is null or has no letter is ``und``
     with score 0 and rejected, as is every text without a model.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solwind.llm.seen_filters import contains, seen_filter
-from solwind.llm.text_arrays import slices
+from solwind.llm.text_arrays import slices, small_batches
 from solwind.session import cut_lineage
 
 FILTER_BITS = 1 << 28
@@ -47,14 +47,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     and comes back empty.  Each row counts as one document, repeated ones too.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     rows = docs.select("doc_id", "text")
 
-    def every_key(batches):
-        for batch in slices(batches):
-            keys = [k for t in batch.column("text").to_pylist() for k in set(line_keys(t, min_chars)) if k is not None]
-            yield pa.RecordBatch.from_pydict({"key": keys}, schema=pa.schema([("key", pa.int64())]))
+    def every_key(batch):
+        return np.array([k for t in batch.column("text") for k in set(line_keys(t.as_py(), min_chars)) if k is not None], np.int64)
 
-    repeated = spark.sparkContext.broadcast(seen_filter(rows.mapInArrow(every_key, "key long"), FILTER_BITS, times=2))
+    repeated = spark.sparkContext.broadcast(seen_filter(rows, FILTER_BITS, times=2, keys=every_key))
 
     def suspects(batches):
         for batch in slices(batches):

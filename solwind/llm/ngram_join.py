@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from solwind.llm.components import connected_components
 from solwind.llm.seen_filters import contains, seen_filter
-from solwind.llm.text_arrays import flat_bytes, shingle_hashes, slices, word_hashes
+from solwind.llm.text_arrays import flat_bytes, shingle_hashes, slices, small_batches, word_hashes
 from solwind.session import cut_lineage
 
 BANDS, ROWS = 30, 3
@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     Other columns are ignored; repeated rows come back repeated; an empty
     table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     sketched = cut_lineage(shingle_classes(docs, width))
     classes = cut_lineage(sketched.filter("digest is not null").groupBy("digest")
                           .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solwind.llm.samples import labelled_sample
-from solwind.llm.text_arrays import flat_bytes, slices
+from solwind.llm.text_arrays import flat_bytes, slices, small_batches
 
 CHUNK, STEP = 256, 224
 HALF = 4  # filters are two halves wide and move by one
@@ -140,6 +140,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.withColumn("quality_score", F.lit(0.5))
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -7,6 +7,7 @@ finished filters, whose size is fixed beforehand, reach the driver.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -43,8 +44,15 @@ def _add(once: np.ndarray, twice: np.ndarray, keys: np.ndarray) -> None:
         np.bitwise_or.at(bitmap, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
 
 
-def seen_filter(keys: DataFrame, bits: int, times: int = 1) -> np.ndarray:
-    """The filter, as bytes, of the keys seen at least ``times`` (1 or 2) times in the only column of ``keys`` (long).
+def _first_column(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).drop_null().to_numpy(zero_copy_only=False)
+
+
+def seen_filter(rows: DataFrame, bits: int, times: int = 1,
+                keys: Callable[[pa.RecordBatch], np.ndarray] = _first_column) -> np.ndarray:
+    """The filter, as bytes, of the 64-bit keys seen at least ``times`` (1 or 2) times in ``rows``.
+
+    ``keys`` takes them from a batch of rows, by default from the first column.
 
     ``bits`` is rounded up to whole segments.  No key is missed: one that
     occurs twice is in the second filter, whichever tasks it occurred in.  An
@@ -56,7 +64,7 @@ def seen_filter(keys: DataFrame, bits: int, times: int = 1) -> np.ndarray:
     def mark(batches):
         once, twice = np.zeros(segments * SEGMENT_BYTES, np.uint8), np.zeros(segments * SEGMENT_BYTES, np.uint8)
         for batch in batches:
-            _add(once, twice, batch.column(0).drop_null().to_numpy(zero_copy_only=False))
+            _add(once, twice, keys(batch))
         used = np.flatnonzero(once.reshape(segments, -1).any(axis=1))
         cut = lambda bitmap, s: zlib.compress(bitmap[s * SEGMENT_BYTES : (s + 1) * SEGMENT_BYTES].tobytes(), 1)
         for part in np.array_split(used, -(-len(used) // 64) or 1):
@@ -73,6 +81,6 @@ def seen_filter(keys: DataFrame, bits: int, times: int = 1) -> np.ndarray:
         return pd.DataFrame({"segment": pdf["segment"].iloc[:1], "bitmap": [(once if times == 1 else twice).tobytes()]})
 
     out = np.zeros(segments * SEGMENT_BYTES, np.uint8)
-    for row in keys.mapInArrow(mark, schema).groupBy("segment").applyInPandas(meet, "segment long, bitmap binary").collect():
+    for row in rows.mapInArrow(mark, schema).groupBy("segment").applyInPandas(meet, "segment long, bitmap binary").collect():
         out[row["segment"] * SEGMENT_BYTES :][:SEGMENT_BYTES] = np.frombuffer(row["bitmap"], np.uint8)
     return out

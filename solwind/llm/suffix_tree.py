@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solwind.llm.text_arrays import flat_bytes, slices, word_hashes
+from solwind.llm.text_arrays import flat_bytes, slices, small_batches, word_hashes
 from solwind.session import cut_lineage
 
 DEPTH = 5
@@ -162,6 +162,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     an end.  Without training rows every symbol is equally likely.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     counts = count_corpus(training)
     vocabulary = counts.filter("word").select("key", F.col("n").alias("c"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()

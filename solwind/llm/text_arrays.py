@@ -12,6 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows that Spark hands to a Python worker at a time, and its own default.
+BATCH_ROWS, SPARK_BATCH_ROWS = "1000", "10000"
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -44,6 +48,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session pass texts to Python in batches of ``BATCH_ROWS`` rows, unless it has a size of its own.
+
+    Both the JVM and the worker hold a whole batch beside the heap, and ten
+    thousand long texts are more than they have room for.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == SPARK_BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about ``max_bytes`` of text, or one longer text."""
     for batch in batches:
