@@ -36,6 +36,9 @@ def write_readings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 # The stored clean readings table is partitioned by calendar month, so a
 # correction merge rewrites only the months it touches.
 PARTITION_COLUMN = "reading_month"
+# Marks the keys that a correction deleted.  They stay on record with their
+# received_at, so that an older delivery can't bring them back.
+DELETED_COLUMN = "deleted"
 
 
 def partition_value(ts="timestamp") -> F.Column:
@@ -48,12 +51,13 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
     hint lets adaptive execution split a large month into several files and
     merge small ones, instead of one file per month and task.  A full load
     replaces the whole table: months that the new data lacks go."""
-    clean.withColumn(PARTITION_COLUMN, partition_value()).hint("rebalance", PARTITION_COLUMN) \
+    clean.withColumn(DELETED_COLUMN, F.lit(False)).withColumn(PARTITION_COLUMN, partition_value()).hint("rebalance", PARTITION_COLUMN) \
         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_READINGS_COLUMNS)
+    """The stored clean readings, without deleted keys."""
+    return spark.read.parquet(path).filter(~F.col(DELETED_COLUMN)).select(*CLEAN_READINGS_COLUMNS)
 
 
 def write_splits(df: DataFrame, path: str) -> None:
