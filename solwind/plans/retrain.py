@@ -4,8 +4,8 @@ The time axis is cut into periods (calendar months, ``period_months`` long).
 For each period, a forest is fitted on the complete sensor-feature rows of
 the ``lookback_days`` before it, its threshold is the (1 - contamination)
 quantile of those rows' scores, and it scores every row of the period: the
-model is swapped in at each period start.  A period without earlier rows
-keeps no model and is not scored.
+model is swapped in at each period start.  Rows of a period without earlier
+rows have no model, so their score and flag are null.
 
 Each fit is an ordinary forest job (bounded pool, one group per tree), so
 the number of jobs grows with the number of periods, not with the rows.
@@ -37,11 +37,15 @@ def _period_starts(lo: dt.datetime, hi: dt.datetime, months: int) -> list[dt.dat
     return starts
 
 
+def _unscored(rows: DataFrame) -> DataFrame:
+    return rows.select(*KEYS, F.lit(None).cast("timestamp_ntz").alias("model_start"),
+                       F.lit(None).cast("double").alias("anomaly_score"), F.lit(None).cast("int").alias("pred_anomaly"))
+
+
 def retrain_and_score(clean: DataFrame, period_months: int = 6, lookback_days: int = 90,
                       contamination: float = DEFAULT_CONTAMINATION, trees: int = 400, sample: int = 256,
                       max_features: int = 19, seed: int = 42) -> DataFrame:
-    """Scores of every row from the second period on, each by the model of
-    its period: keys, model_start (the period start), anomaly_score,
+    """Every row with its score by the model of its period, null without one: keys, model_start (the period start), anomaly_score,
     pred_anomaly."""
     codes = cut_lineage(fx.location_codes(clean))
     sensor = fx.sensor_features(clean, codes)
@@ -50,27 +54,23 @@ def retrain_and_score(clean: DataFrame, period_months: int = 6, lookback_days: i
         .otherwise(F.lit(1)).alias("_complete"), fx.feature_array().alias("features")))
     span = vectors.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     if span["lo"] is None:
-        return vectors.select(*KEYS, F.lit(None).cast("timestamp_ntz").alias("model_start"),
-                              F.lit(None).cast("double").alias("anomaly_score"),
-                              F.lit(None).cast("int").alias("pred_anomaly")).limit(0)
+        return _unscored(vectors)
     starts = _period_starts(span["lo"], span["hi"], period_months)
     parts = []
     for i, start in enumerate(starts):
         end = starts[i + 1] if i + 1 < len(starts) else span["hi"] + dt.timedelta(hours=1)
         recent = vectors.filter((F.col("timestamp") >= F.lit(start - dt.timedelta(days=lookback_days)))
                                 & (F.col("timestamp") < F.lit(start)) & (F.col("_complete") == 1))
+        period = vectors.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
         if recent.limit(1).count() == 0:
+            parts.append(_unscored(period))
             continue
         forest = fit_forest(recent.select(*KEYS, "features"), trees=trees, sample=sample,
                             max_features=max_features, seed=seed, feature_names=DETECTOR_FEATURES)
         threshold = contamination_threshold(score_forest(recent.select(*KEYS, "features"), forest), contamination)
-        period = vectors.filter((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
         scored = flag(score_forest(period.select(*KEYS, "features"), forest), threshold)
-        parts.append(cut_lineage(scored.withColumn("model_start", F.lit(start).cast("timestamp_ntz"))))
-    if not parts:
-        return vectors.select(*KEYS, F.lit(None).cast("timestamp_ntz").alias("model_start"),
-                              F.lit(None).cast("double").alias("anomaly_score"),
-                              F.lit(None).cast("int").alias("pred_anomaly")).limit(0)
+        parts.append(cut_lineage(scored.withColumn("model_start", F.lit(start).cast("timestamp_ntz"))
+                                .select(*KEYS, "model_start", "anomaly_score", "pred_anomaly")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
