@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from solwind.functions.expressions import hash_uniform
 from solwind.schema import KEYS, READING_COLUMNS
+from solwind.session import cut_lineage
 from solwind.sources.ingest import CLEAN_READINGS_CTE
 
 # Fault types in application order: (name, share of events, shortest and
@@ -188,7 +189,8 @@ def inject_faults(df: DataFrame, rate: float = 0.025, seed: int = 42, through: s
                   relabel: bool = True) -> DataFrame:
     """Corrupt a readings table with labelled faults; returns the 13 reading
     columns.  The same seed gives the same output."""
-    numbered = number_rows(df.select(*READING_COLUMNS))
+    # Saved once: the plan, the percentiles, the anchors and the output all read the numbered rows.
+    numbered = cut_lineage(number_rows(df.select(*READING_COLUMNS)))
     plan = fault_plan(numbered.select("location_id"), rate, seed)
     effects = fault_effects(numbered, plan, seed, through)
     return apply_effects(numbered, effects, relabel).select(*READING_COLUMNS)

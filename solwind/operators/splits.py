@@ -12,6 +12,10 @@ from solwind.operators.ordering import global_prefix, smallest_by_hash
 from solwind.schema import KEYS
 
 
+#: Shards that training works on side by side, at every size of the data.
+SHARDS = 4
+
+
 def _split_label(pos, cut_train, cut_val):
     return (
         F.when(pos < cut_train, F.lit("train"))
@@ -75,7 +79,18 @@ def sample_n(df: DataFrame, n: int, seed: int, keys=tuple(KEYS)) -> DataFrame:
     return smallest_by_hash(ranked, n, F.col("_draw"), list(keys)).drop("_draw")
 
 
-def epoch_batches(df: DataFrame, epochs: int, seed: int, shards: int = 1,
+def deal_shards(df: DataFrame, seed: int, shards: int = SHARDS, batch_size: int = 256, keys=tuple(KEYS)) -> DataFrame:
+    """The keys with a fixed ``shard``: in a seeded random order they are cut
+    into batches, and whole batches are dealt to the shards in turn.  Keys
+    beyond the last full batch join its shard, so one batch of rows is enough
+    for any number of shards."""
+    drawn = df.select(*keys).withColumn("_draw", hash_order_key(seed, *keys, purpose="shard"))
+    placed, n = global_prefix(drawn, ["_draw", *keys])
+    batch = F.least(F.floor(F.col("_prefix") / F.lit(batch_size)), F.lit(max(n // batch_size - 1, 0)))
+    return placed.select(*keys, F.pmod(batch, F.lit(shards)).cast("int").alias("shard"))
+
+
+def epoch_batches(df: DataFrame, epochs: int, seed: int, shards: int = SHARDS,
                   batch_size: int = 256, keys=tuple(KEYS)) -> DataFrame:
     """Per epoch and shard, a seeded random order cut into full batches.
 
@@ -83,8 +98,7 @@ def epoch_batches(df: DataFrame, epochs: int, seed: int, shards: int = 1,
     (``position // batch_size``); rows beyond the last full batch of their
     shard are dropped for that epoch.
     """
-    shard = F.pmod(hash_order_key(seed, *keys, purpose="shard"), F.lit(shards)).cast("int")
-    per_epoch = df.select(*keys).withColumn("shard", shard) \
+    per_epoch = deal_shards(df, seed, shards, batch_size, keys) \
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     order = hash_order_key(seed, F.col("epoch"), *keys, purpose="epoch")
     part = Window.partitionBy("epoch", "shard")

@@ -41,8 +41,9 @@ def detector_vectors(clean: DataFrame, codes: DataFrame | None = None) -> DataFr
     """Keys, split, labels and the 24 detector features of every complete
     sensor-feature row."""
     sensor = fx.sensor_features(clean, codes).na.drop(how="any")
-    split = positional_split(sensor)
-    return split.select(*KEYS, "split", "anomaly", "anomaly_type", fx.feature_array().alias("features"))
+    # Saved first: the split reads the rows twice, for counts and for labels.
+    vectors = cut_lineage(sensor.select(*KEYS, "anomaly", "anomaly_type", fx.feature_array().alias("features")))
+    return positional_split(vectors).select(*KEYS, "split", "anomaly", "anomaly_type", "features")
 
 
 def flag(scored: DataFrame, threshold: float | None) -> DataFrame:
@@ -146,8 +147,8 @@ def store_detection(spark: SparkSession, run: DetectionRun, folder: str) -> None
 _RUNS: dict = {}
 
 
-def cached_detection(spark: SparkSession, key: str, clean_factory) -> DetectionRun:
-    """One detection run per input folder and session, saved under the
+def cached_detection(spark: SparkSession, key: tuple, clean_factory) -> DetectionRun:
+    """One detection run per session and version of the input, saved under the
     shared folder and reused by the queries that read its results."""
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:

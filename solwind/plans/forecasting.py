@@ -132,7 +132,7 @@ def store_experiment(spark: SparkSession, exp: Experiment, folder: str) -> None:
 _RUNS: dict = {}
 
 
-def cached_experiment(spark: SparkSession, key: str, clean_factory, detection_factory,
+def cached_experiment(spark: SparkSession, key: tuple, clean_factory, detection_factory,
                       prep_factory=None) -> Experiment:
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:

@@ -39,7 +39,7 @@ from solwind.sources import corrections as corr
 from solwind.sources import model_store as ms
 from solwind.sources.ingest import (CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean,
                                     run_ingest, with_clean)
-from solwind.sources.tables import read_clean_table, read_splits, read_table, write_readings, write_splits
+from solwind.sources.tables import input_version, read_clean_table, read_splits, read_table, write_readings, write_splits
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _prep(spark: SparkSession, tables_dir: str):
-    return pp.cached_preprocess(spark, tables_dir, lambda: _clean(spark, tables_dir))
+    return pp.cached_preprocess(spark, input_version(spark, tables_dir), lambda: _clean(spark, tables_dir))
 
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +355,7 @@ def inject_noise_burst(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _detection(spark: SparkSession, tables_dir: str):
-    return det.cached_detection(spark, tables_dir, lambda: _clean(spark, tables_dir))
+    return det.cached_detection(spark, input_version(spark, tables_dir), lambda: _clean(spark, tables_dir))
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +453,7 @@ def best_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, tables_dir: str):
-    return fc.cached_experiment(spark, tables_dir, lambda: _clean(spark, tables_dir),
+    return fc.cached_experiment(spark, input_version(spark, tables_dir), lambda: _clean(spark, tables_dir),
                                 lambda: _detection(spark, tables_dir), lambda: _prep(spark, tables_dir))
 
 
@@ -495,7 +495,7 @@ def sample_n(spark: SparkSession, tables_dir: str, n: int = 40_000, seed: int =
 
 
 def epoch_batches(spark: SparkSession, tables_dir: str, epochs: int = 15, seed: int = 42,
-                  shards: int = 1) -> DataFrame:
+                  shards: int = sp.SHARDS) -> DataFrame:
     keys = sample_n(spark, tables_dir, seed=seed)
     return sp.epoch_batches(keys, epochs, seed, shards)
 

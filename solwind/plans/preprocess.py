@@ -74,8 +74,8 @@ def preprocess(clean: DataFrame, split: str = "positional") -> Preprocessed:
 _RUNS: dict = {}
 
 
-def cached_preprocess(spark, key: str, clean_factory) -> Preprocessed:
-    """One preprocessing run per input folder and session; its tables are
+def cached_preprocess(spark, key: tuple, clean_factory) -> Preprocessed:
+    """One preprocessing run per session and version of the input; its tables are
     saved, so every query that starts from the processed rows reuses them."""
     k = (spark.sparkContext.applicationId, key)
     if k not in _RUNS:

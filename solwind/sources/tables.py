@@ -28,6 +28,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def input_version(spark: SparkSession, base_dir: str, names=("readings", "sites")) -> tuple:
+    """The folder with a digest of the named tables' files (path, size, time
+    of change): equal as long as results over them stay current.  Only file
+    listings are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(base_dir, n) for n in names])
+    return (base_dir, *files.agg(F.count("path"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+
+
 def write_readings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a readings-layout table as Parquet."""
     df.write.mode(mode).parquet(path)

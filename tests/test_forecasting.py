@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from solwind.operators import forecast_metrics as fm
 from solwind.operators import lstm
 from solwind.operators import sequences as sq
-from solwind.operators.splits import epoch_batches, sample_n
+from solwind.operators.splits import deal_shards, epoch_batches, sample_n
 
 
 def test_one_unit_example():
@@ -63,7 +63,7 @@ def test_training_lowers_the_loss_and_keeps_the_best_epoch(spark):
     train = _learnable_windows(spark, 1024, 1)
     val = _learnable_windows(spark, 256, 2)
     start = lstm.init_params(2, 8, 3, seed=3)
-    res = lstm.fit(train, val, epochs=6, seed=3, steps=4, n_in=2, hidden=8, init=start, max_shard_rows=512)
+    res = lstm.fit(train, val, epochs=6, seed=3, steps=4, n_in=2, hidden=8, init=start, shards=2)
     losses = [h["val_loss"] for h in res.history]
     assert losses[-1] < losses[0]
     assert res.best_epoch == 1 + int(np.argmin(losses))
@@ -140,6 +140,13 @@ def test_epoch_batches_laws(spark):
     assert first[0] != first[1]
 
 
+@pytest.mark.parametrize("rows, full", [(300, [300]), (1100, [256, 256, 256, 332]), (1300, [256, 256, 256, 532]), (0, [])])
+def test_whole_batches_are_dealt_to_the_shards(spark, rows, full):
+    df = spark.range(rows).select(F.lit("S").alias("location_id"), F.col("id").alias("timestamp"))
+    sizes = sorted(r["count"] for r in deal_shards(df, seed=1).groupBy("shard").count().collect())
+    assert sizes == full
+
+
 def test_forecast_metrics_example(spark):
     rows = [("raw", "S", i, "solar_power_kw", float(a), float(p)) for i, (a, p) in
             enumerate([(0, 1), (0.1, 0.1), (2, 1), (-4, -2)])]

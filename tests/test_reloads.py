@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from solwind.operators import faults, lstm
+from solwind.plans import jobs
 from solwind.schema import READING_COLUMNS
-from solwind.sources.tables import write_clean_table
+from solwind.sources.tables import read_table, write_clean_table
 
 
 def test_full_load_leaves_no_old_month(spark, tmp_path):
@@ -37,3 +38,20 @@ def test_stored_weights_predict_as_before(spark):
     params = {k: v.astype(np.float32).astype(float) for k, v in lstm.init_params(seed=3).items()}
     loaded = lstm.params_from_frame(lstm.weights_frame(spark, params))
     assert all(np.array_equal(loaded[k], params[k]) for k in params)
+
+
+def test_changed_readings_give_new_results(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    read_table(spark, small_dir, "sites").write.parquet(f"{folder}/sites.parquet")
+    readings = read_table(spark, small_dir, "readings").filter("month(timestamp) < 6")
+    readings.write.parquet(f"{folder}/readings.parquet")
+    before = jobs.preprocess(spark, folder).count()
+    assert jobs.preprocess(spark, folder).count() == before
+    readings.filter("month(timestamp) < 3").write.mode("overwrite").parquet(f"{folder}/readings.parquet")
+    assert 0 < jobs.preprocess(spark, folder).count() < before
+
+
+def test_fault_injection_reads_the_feed_once(spark, small_dir):
+    # The numbered readings are saved, so the feed itself is no longer in the plan.
+    plan = jobs.inject_faults(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "readings.parquet" not in plan
