@@ -66,7 +66,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
             yield table.filter(pa.array(contains(repeated.value, np.array(keys, np.int64))))
 
     found = cut_lineage(rows.select(F.col("doc_id").cast("long"), "text").mapInArrow(suspects, "id long, key long"))
-    common = found.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter(F.col("n") >= min_docs)
+    # Saved, so that Spark knows its size: it is sent to all tasks if small, else a line of very many documents is split.
+    common = cut_lineage(found.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter(F.col("n") >= min_docs))
     hits = found.join(common, "key")
     if keep_first:
         hits = hits.filter(~F.col("id").eqNullSafe(F.col("first")))
