@@ -1,8 +1,9 @@
 """From raw documents to training batches, one written table after each stage.
 
 Languages are identified and unclear texts go, lines shared by many documents
-are dropped, one document of each group of near-duplicates stays, sources are
-mixed to their target weights, and the mix is packed into batches.
+stay only in the first of them, one document of each group of near-duplicates
+stays, sources are mixed to their target weights, and the mix is packed into
+batches.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from solwind.llm.language_id import identify_languages, train_language_model
 from solwind.llm.line_dedup import drop_common_lines
-from solwind.llm.mixing import mix_sources
+from solwind.llm.mixing import WORD, mix_sources
 from solwind.llm.ngram_join import near_duplicates
 from solwind.llm.packing import pack_documents
 from solwind.llm.queries import SOURCE_WEIGHTS
@@ -26,8 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The documents, with each line that ten or more share only in the first of them; those left without words go.
+
+    So one of many exact copies stays whole.
+    """
+    left = drop_common_lines(docs, keep_first=True).filter((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -86,6 +86,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
+    # Marked so that a filter on the results doesn't run it twice.
+    clean = clean.asNondeterministic()
     joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("id")), "left").withColumn("_clean", clean("text", "_common_lines"))
     kept = [F.col("_clean.text").alias("text") if c == "text" else F.col(c)
             for c in docs.columns if c not in ("n_lines", "n_dropped")]

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group, remove_common_lines
 from solwind.llm.components import connected_components
 from solwind.llm.line_dedup import drop_common_lines
 from solwind.llm.mixing import min_cost_flow, mix_sources, weighted_targets
@@ -14,6 +15,7 @@ from solwind.llm.packing import best_boundaries, pack_documents
 from solwind.llm.quality_rules import ablation, apply_policy, measure
 from solwind.llm.seen_filters import contains, seen_filter
 from solwind.llm.suffix_tree import score_texts
+from tests.llm.conftest import sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,6 +87,15 @@ def test_common_lines_equal_brute_force(docs):
     assert first == 13  # document 12 is the first with the shared line
 
 
+def test_one_of_many_copies_stays_whole(spark):
+    copied = f"{sentence(3, 40)}\n\n{sentence(4, 40)}"
+    texts = [*[copied] * 12, f"{sentence(3, 40)}\n{sentence(5, 40)}"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    cleaned = remove_common_lines(spark, docs, "")
+    assert {tuple(r) for r in cleaned.collect()} == {(0, copied, len(copied)), (12, sentence(5, 40), len(sentence(5, 40)))}
+    assert {r.doc_id for r in keep_one_of_each_group(spark, cleaned, "").collect()} == {0, 12}
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mix = rows(mix_sources(docs, [5, 2, 1]))
     assert all(r.taken == r.size * r.copies and 0 <= r.copies <= 2 for r in mix.values())
