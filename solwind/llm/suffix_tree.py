@@ -2,20 +2,21 @@
 
 Symbols are the bytes of a text's words, each word followed by a space and
 the text by an end mark, with A-Z as a-z.  The tree predicts the next symbol
-from the longest context that it keeps.  A context is kept if its next-symbol
-distribution diverges from that of its shorter suffix by more than its own
-parameters cost, so contexts grow longer where the corpus supports them.
-Distributions are smoothed with those of the next shorter kept context.
+from the longest context that it keeps, of ``DEPTH`` symbols at most.  A context
+is kept if its next-symbol distribution diverges from that of its shorter suffix
+by more than its own parameters cost, so contexts grow longer where the corpus
+supports them.  Distributions are smoothed with those of the next shorter kept
+context.
+
+The tree is a table and grows with the corpus.  Tasks hold only the
+probabilities that texts need most often; the others are joined.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solwind.llm.text_arrays import flat_bytes, slices, small_batches, word_hashes
@@ -23,13 +24,10 @@ from solwind.session import cut_lineage
 
 DEPTH = 5
 SYMBOLS = 256
-#: Parameters of the tree at most (its strongest contexts stay), and words whose counts every task holds.
-TREE_ENTRIES, HELD_WORDS = 400_000, 1 << 16
+#: Symbols in context and words whose probabilities every task holds; those of all others are joined.
+HELD_SYMBOLS, HELD_WORDS = 1 << 19, 1 << 16
 END_OF_TEXT = 0
 
-_TAG = 48  # a context's length sits above its symbols
-
-
 def contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each symbol with the ``DEPTH`` before it, packed into 48 bits with the symbol lowest, and each row's first place."""
     texts = [b" ".join([*(t or "").encode().lower().split(), b"\n"]) for t in column.to_pylist()]
@@ -44,61 +42,6 @@ def contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed[real], np.cumsum(length) - length
 
 
-def _low(packed: np.ndarray, length: int) -> np.ndarray:
-    return packed & np.uint64((1 << (8 * length)) - 1)
-
-
-@dataclass
-class SuffixTree:
-    """Kept contexts with their weight for unseen symbols, and the probabilities of their seen ones (natural logarithms)."""
-
-    states: np.ndarray
-    escape: np.ndarray
-    entries: np.ndarray
-    value: np.ndarray
-
-    @staticmethod
-    def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-        return at, table[at] == keys
-
-    def log_probability(self, packed: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """The probability of each symbol after the longest kept context of at most ``depth`` symbols."""
-        out = np.zeros(len(packed))
-        open_ = np.arange(len(packed))
-        for d in range(depth, -1, -1):
-            tag = np.uint64(d << _TAG)
-            state, kept = self._find(self.states, _low(packed[open_] >> np.uint64(8), d) | tag)
-            here = open_[kept]
-            entry, seen = self._find(self.entries, _low(packed[here], d + 1) | tag)
-            out[here] += np.where(seen, self.value[entry], self.escape[state[kept]])
-            open_ = np.concatenate([open_[~kept], here[~seen]])
-        out[open_] -= np.log(SYMBOLS)
-        return out
-
-
-def grow_tree(states: pd.DataFrame, entries: pd.DataFrame) -> SuffixTree:
-    """Smooth the counts of kept contexts, from short ones to long ones.
-
-    ``states`` has state (context and length, packed), total and kinds
-    (different next symbols); ``entries`` has entry (the same with a next
-    symbol) and n.
-    """
-    states, entries = states.sort_values("state"), entries.sort_values("entry")
-    kinds, total = states["kinds"].to_numpy(float), states["total"].to_numpy(float)
-    tree = SuffixTree(states["state"].to_numpy(np.uint64), np.log(kinds / (total + kinds)),
-                      entries["entry"].to_numpy(np.uint64), np.zeros(len(entries)))
-    n = entries["n"].to_numpy(float)
-    for d in range(DEPTH + 1):
-        now = tree.entries >> np.uint64(_TAG) == d
-        if now.any():
-            keys = _low(tree.entries[now], d + 1)
-            state, _ = tree._find(tree.states, (keys >> np.uint64(8)) | np.uint64(d << _TAG))
-            shorter = np.exp(tree.log_probability(keys, d - 1))
-            tree.value[now] = np.log((n[now] + kinds[state] * shorter) / (total[state] + kinds[state]))
-    return tree
-
-
 def largest(rows: DataFrame, value: str, size: str, room: int) -> DataFrame:
     """The rows with the largest ``value``, as many classes of similar values as have ``room`` by the sum of ``size``.
 
@@ -114,42 +57,61 @@ def largest(rows: DataFrame, value: str, size: str, room: int) -> DataFrame:
     return rows.filter(group >= cut)
 
 
-def count_corpus(training: DataFrame) -> DataFrame:
-    """Counts over all of ``training`` (text): word (true: a word hash, false: packed symbols), key, n."""
-
-    def count(batches):
-        for batch in slices(batches, max_bytes=4 << 20):
-            words, _ = word_hashes(*flat_bytes(batch.column("text")))
-            for word, keys in ((True, words), (False, contexts(batch.column("text"))[0])):
-                found, n = np.unique(keys, return_counts=True)
-                if word:
-                    found, n = np.append(found, np.uint64(END_OF_TEXT)), np.append(n, len(batch))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), word)), pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))],
-                    names=["word", "key", "n"])
-
-    counted = training.select("text").mapInArrow(count, "word boolean, key long, n long")
-    return cut_lineage(counted.groupBy("word", "key").agg(F.sum("n").alias("n")))
-
-
-def learn_tree(counts: DataFrame) -> SuffixTree:
-    """The tree of the contexts that pass the divergence test, from ``counts`` of packed symbols (key, n)."""
-    low = lambda key, length: f"({key} & (shiftleft(1L, cast(8 * ({length}) as int)) - 1))"
-    nodes = (counts.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("d"), "key", "n")
-             .groupBy("d", F.expr(low("key", "d + 1")).alias("key")).agg(F.sum("n").alias("n"))
-             .withColumn("ctx", F.shiftright("key", 8)))
-    totals = nodes.groupBy("d", "ctx").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    nodes = cut_lineage(nodes.join(totals, ["d", "ctx"]))
-    shorter = nodes.select((F.col("d") + 1).alias("d"), F.col("key").alias("suffix"), (F.col("n") / F.col("total")).alias("p"))
-    gains = cut_lineage(
-        nodes.withColumn("suffix", F.expr(low("key", "d"))).join(shorter, ["d", "suffix"], "left")
-        .groupBy("d", "ctx", "total", "kinds")
-        .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.coalesce("p", F.lit(1 / SYMBOLS)))).alias("gain"))
-        .filter((F.col("d") == 0) | (F.col("gain") > F.col("kinds") * F.log("total") / 2)))
-    chosen = gains.filter("d = 0").unionByName(largest(gains.filter("d > 0"), "gain", "kinds", TREE_ENTRIES))
-    tagged = lambda key: F.shiftleft(F.col("d").cast("long"), _TAG).bitwiseOR(F.col(key))
-    entries = nodes.join(chosen.select("d", "ctx"), ["d", "ctx"], "left_semi").select(tagged("key").alias("entry"), "n")
-    return grow_tree(chosen.select(tagged("ctx").alias("state"), "total", "kinds").toPandas(), entries.toPandas())
+def count_corpus(training: DataFrame, docs: DataFrame) -> DataFrame:
+    """Counts over all of both tables (text): word (true: a word hash, false: packed symbols), key, n in training, used in docs.
+
+    Words are counted in ``training`` only.
+    """
+
+    def counter(learn: bool):
+        def count(batches):
+            for batch in slices(batches, max_bytes=4 << 20):
+                tables = [(False, contexts(batch.column("text"))[0])]
+                if learn:
+                    words, _ = word_hashes(*flat_bytes(batch.column("text")))
+                    tables.append((True, np.append(words, np.full(len(batch), END_OF_TEXT, np.uint64))))
+                for word, keys in tables:
+                    found, n = np.unique(keys, return_counts=True)
+                    none = np.zeros(len(found), np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), word)), pa.array(found.astype(np.int64)),
+                         pa.array(n if learn else none), pa.array(none if learn else n)], names=["word", "key", "n", "used"])
+
+        return count
+
+    schema = "word boolean, key long, n long, used long"
+    counted = training.select("text").mapInArrow(counter(True), schema).unionByName(docs.select("text").mapInArrow(counter(False), schema))
+    return cut_lineage(counted.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+
+
+def symbol_probabilities(counts: DataFrame) -> DataFrame:
+    """``counts`` of packed symbols (key, n, used) with ``p``, each symbol's probability under the tree.
+
+    The tree has every context that passes the divergence test.  Keys with n = 0
+    were never seen and take what their contexts leave for unseen symbols.
+    """
+    low = lambda length: F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
+    levels = [counts]
+    for d in range(DEPTH, 0, -1):
+        levels.append(cut_lineage(levels[-1].groupBy(low(d).alias("key")).agg(F.sum("n").alias("n"), F.sum("used").alias("used"))))
+    known = None
+    for d, level in enumerate(reversed(levels)):
+        if known is None:
+            nodes = level.withColumn("share", F.lit(1 / SYMBOLS)).withColumn("shorter", F.lit(1 / SYMBOLS))
+        else:
+            # A suffix has at most as many longer keys as there are symbols, so no key of this join is hot.
+            suffixes = known.select(F.col("key").alias("suffix"), "share", F.col("p").alias("shorter"))
+            nodes = level.withColumn("suffix", low(d)).join(suffixes, "suffix").drop("suffix")
+        context = Window.partitionBy(F.shiftright("key", 8))
+        nodes = (nodes.withColumn("total", F.sum("n").over(context))
+                 .withColumn("kinds", F.sum((F.col("n") > 0).cast("long")).over(context))
+                 .withColumn("gain", F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("total") / F.col("share")))).over(context)))
+        kept = (F.col("total") > 0) & (F.lit(d == 0) | (F.col("gain") > F.col("kinds") * F.log("total") / 2))
+        smoothed = (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds"))
+        known = cut_lineage(nodes.select(
+            "key", "n", "used", F.when(F.col("total") > 0, F.col("n") / F.col("total")).alias("share"),
+            F.when(kept, smoothed).otherwise(F.col("shorter")).alias("p")))
+    return known.select("key", "n", "used", "p")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -163,43 +125,60 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     small_batches(spark)
-    counts = count_corpus(training)
+    counts = count_corpus(training, docs)
     vocabulary = counts.filter("word").select("key", F.col("n").alias("c"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
-    held = largest(vocabulary.withColumn("one", F.lit(1)), "c", "one", HELD_WORDS).select("key", "c").toPandas()
-    held["key"] = held["key"].to_numpy(np.int64).astype(np.uint64)
-    held = held.sort_values("key")
-    symbols = counts.filter("not word").select("key", "n")
-    empty = np.zeros(1, np.uint64)
-    tree = learn_tree(symbols) if total else SuffixTree(~empty, np.zeros(1), ~empty, np.zeros(1))
-    shared = spark.sparkContext.broadcast((tree, held["key"].to_numpy(), np.log10((held["c"].to_numpy(float) + 0.1) / below)))
+    symbols = symbol_probabilities(counts.filter("not word").drop("word")).filter("used > 0").select("key", "used", F.log10("p").alias("value"))
+    words = vocabulary.select("key", "c", F.log10((F.col("c") + 0.1) / below).alias("value"))
+
+    def most_used(table: DataFrame, count: str, room: int) -> tuple[np.ndarray, np.ndarray]:
+        held = largest(table.withColumn("one", F.lit(1)), count, "one", room).select("key", "value").toPandas()
+        keys = held["key"].to_numpy(np.int64).astype(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], held["value"].to_numpy(float)[order]
+
+    shared = spark.sparkContext.broadcast((most_used(symbols, "used", HELD_SYMBOLS), most_used(words, "c", HELD_WORDS)))
+
+    def look_up(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are held, and their values (0 for the others)."""
+        keys, values = table
+        if not len(keys):
+            return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        held = keys[at] == wanted
+        return held, np.where(held, values[at], 0.0)
+
+    def others(held: np.ndarray, keys: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Each row's keys that aren't held."""
+        offsets = np.concatenate([[0], np.cumsum(~held)[ends - 1]]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~held].astype(np.int64)))
 
     def score(batches):
-        tree, keys, logs = shared.value
+        held_symbols, held_words = shared.value
         for batch in slices(batches, max_bytes=2 << 20):
             packed, first = contexts(batch.column("text"))
-            distinct, which = np.unique(packed, return_inverse=True)
-            model = np.add.reduceat((tree.log_probability(distinct) / np.log(10))[which], first)
+            found, model = look_up(held_symbols, packed)
             words, n = word_hashes(*flat_bytes(batch.column("text")))
             ends = np.cumsum(n + 1)
             tokens = np.insert(words, np.cumsum(n), np.uint64(END_OF_TEXT))
-            at = np.minimum(np.searchsorted(keys, tokens), max(0, len(keys) - 1))
-            known = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-            base = np.where(known, logs[at], 0.0) if len(keys) else np.zeros(len(tokens))
-            rest = np.concatenate([[0], np.cumsum(~known)[ends - 1]]).astype(np.int32)
+            known, base = look_up(held_words, tokens)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(n + 1, pa.int64()),
                  pa.array(np.add.reduceat(known.astype(np.int64), ends - n - 1)), pa.array(np.add.reduceat(base, ends - n - 1)),
-                 pa.array(model), pa.ListArray.from_arrays(pa.array(rest), pa.array(tokens[~known].astype(np.int64)))],
-                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                 pa.array(np.add.reduceat(model, first)), others(known, tokens, ends),
+                 others(found, packed, np.append(first[1:], len(packed)))],
+                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "rare_symbols"])
 
     scored = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
-    # Words outside the held ones are rare, so no key of this join is hot.
+        score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_symbols array<long>"))
+    # Keys outside the held ones are rare, so no key of these joins is hot.
     rare = (scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key", "left").groupBy("row")
             .agg(F.count("c").alias("known"), F.sum(F.log10((F.coalesce("c", F.lit(0)) + 0.1) / below)).alias("base")))
-    return (scored.drop("rare").join(rare, "row", "left")
+    rare_symbols = (scored.select("row", F.explode("rare_symbols").alias("key")).join(symbols.select("key", "value"), "key")
+                    .groupBy("row").agg(F.sum("value").alias("model")))
+    return (scored.drop("rare", "rare_symbols").join(rare, "row", "left").join(rare_symbols, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("model", F.lit(0.0))).alias("score")))

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import SparkSession
 
 #: Rows that Spark hands to a Python worker at a time, and its own default.
@@ -62,7 +63,7 @@ def small_batches(spark: SparkSession) -> None:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about ``max_bytes`` of text, or one longer text."""
     for batch in batches:
-        lengths = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), np.int64)
+        lengths = np.asarray(compute.fill_null(compute.binary_length(batch.column(column)), 0), np.int64)
         part = (np.cumsum(lengths) - lengths) // max_bytes
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
         for start, end in zip(edges[:-1], edges[1:]):

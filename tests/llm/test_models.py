@@ -1,14 +1,17 @@
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from solwind.llm import suffix_tree
 from solwind.llm.html_text import extract_text, main_text
 from solwind.llm.language_id import identify_languages, train_language_model
 from solwind.llm.quality_net import score_quality, train_quality_model
 from solwind.llm.samples import labelled_sample
-from solwind.llm.suffix_tree import DEPTH, contexts, grow_tree
+from solwind.llm.suffix_tree import DEPTH, contexts, score_texts, symbol_probabilities
 from solwind.llm.vector_search import dual_tree_search, top_k
 from tests.llm.conftest import sentence
 
@@ -48,22 +51,54 @@ def test_labelled_sample_is_bounded_and_repeatable(labelled):
     assert sorted(few.collect()) == sorted(labelled_sample(labelled.repartition(3), "lang", 7, 1).collect())
 
 
-def test_next_symbol_probabilities_sum_to_one():
-    packed, _ = contexts(pa.array(["abracadabra abracadabra", "abc", None]))
-    entries, states = {}, {}
-    for p in packed.tolist():
-        for d in range(3):
-            key = (p & ((1 << 8 * (d + 1)) - 1)) | d << 48
-            entries[key] = entries.get(key, 0) + 1
-    for key, n in entries.items():
-        state = (key & ((1 << 48) - 1)) >> 8 | key >> 48 << 48
-        total, kinds = states.get(state, (0, 0))
-        states[state] = (total + n, kinds + 1)
-    tree = grow_tree(pd.DataFrame([(s, *v) for s, v in states.items()], columns=["state", "total", "kinds"]),
-                     pd.DataFrame(list(entries.items()), columns=["entry", "n"]))
-    for context in (b"\0\0\0\0\0", b"xxabr", b"zzzzz"):
-        above = sum(b << 8 * (DEPTH - i) for i, b in enumerate(context))
-        assert np.isclose(np.exp(tree.log_probability(np.arange(256, dtype=np.uint64) | np.uint64(above))).sum(), 1)
+def tree_by_hand(seen):
+    """The probability of packed symbols under the tree of all contexts that pass the divergence test."""
+    nodes, below = [Counter() for _ in range(DEPTH + 1)], [defaultdict(dict) for _ in range(DEPTH + 1)]
+    for p in seen:
+        for d in range(DEPTH + 1):
+            nodes[d][p & ((1 << 8 * (d + 1)) - 1)] += 1
+    for d in range(DEPTH + 1):
+        for key, n in nodes[d].items():
+            below[d][key >> 8][key] = n
+
+    def share(key, d):
+        return nodes[d][key] / sum(below[d][key >> 8].values()) if d >= 0 else 1 / 256
+
+    def probability(p, d=DEPTH):
+        if d < 0:
+            return 1 / 256
+        key = p & ((1 << 8 * (d + 1)) - 1)
+        follow, shorter = below[d].get(key >> 8, {}), probability(p, d - 1)
+        total, kinds = sum(follow.values()), len(follow)
+        gain = sum(n * math.log(n / total / share(k & ((1 << 8 * d) - 1), d - 1)) for k, n in follow.items())
+        if not total or d and gain <= kinds * math.log(total) / 2:
+            return shorter
+        return (follow.get(key, 0) + kinds * shorter) / (total + kinds)
+
+    return probability
+
+
+def test_next_symbol_probabilities_sum_to_one_and_equal_brute_force(spark):
+    seen = contexts(pa.array([*["abracadabra abracadabra"] * 9, "abc", None]))[0].tolist()
+    keys = Counter(seen)
+    asked = [sum(b << 8 * (DEPTH - i) for i, b in enumerate(c)) for c in (b"\0\0\0\0\0", b"adabr", b"xxabr", b"zzzzz")]
+    rows = [(k, keys[k], 1) for k in {*keys, *(a | b for a in asked for b in range(256))}]
+    found = {r.key: r.p for r in symbol_probabilities(spark.createDataFrame(rows, "key long, n long, used long")).collect()}
+    by_hand = tree_by_hand(seen)
+    assert len(found) == len(rows) and all(np.isclose(p, by_hand(k), rtol=1e-9) for k, p in found.items())
+    for above in asked:
+        assert np.isclose(sum(found[above | b] for b in range(256)), 1)
+
+
+def test_scores_are_the_same_however_little_each_task_holds(docs, monkeypatch):
+    few = docs.filter("doc_id not in (10, 24)")
+    training = few.filter("doc_id % 2 = 0")
+    whole = {r.doc_id: r.score for r in score_texts(few, training).collect()}
+    monkeypatch.setattr(suffix_tree, "HELD_SYMBOLS", 50)
+    assert {r.doc_id: r.score for r in score_texts(few, training).collect()} == pytest.approx(whole, rel=1e-9)
+    by_hand = tree_by_hand([p for r in training.collect() for p in contexts(pa.array([r.text], pa.string()))[0].tolist()])
+    text = few.filter("doc_id = 13").first().text
+    assert whole[13] == pytest.approx(sum(math.log10(by_hand(p)) for p in contexts(pa.array([text]))[0].tolist()), rel=1e-9)
 
 
 @pytest.mark.parametrize("spread", [0.01, 1.0])
