@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,12 +28,17 @@ BLOCK = ASIDE | {
     "address", "article", "blockquote", "body", "br", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1",
     "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "option", "p", "pre", "section", "summary", "table", "tbody",
     "td", "tfoot", "th", "thead", "tr", "ul"}
-#: Words in class, id and role values that mark such places in other elements.
+#: Of these, the ones that some pages put around everything.
+WRAPPERS = {"header", "form", "dialog", "fieldset"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words that mark such places in other elements, where a class, id or role name starts with one.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pagination", "popup", "promo", "related", "respond", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that may stand before them, as in site-footer; with-sidebar or section-header say nothing of the kind.
+POSITIONS = {"site", "global", "left", "right", "top", "bottom", "main", "primary", "secondary"}
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
     a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their they this to was we
@@ -52,6 +58,41 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 PART = re.compile(r"[a-z]+")
 
 
+def aside_name(attributes: str) -> str | None:
+    """The word by which a class, id or role name marks an aside."""
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = PART.findall(name)
+            word = parts[1] if len(parts) > 1 and parts[0] in POSITIONS else parts[0] if parts else None
+            if word in ASIDE_NAMES:
+                return word
+    return None
+
+
+def elements(page: str) -> tuple[list[tuple], dict[int, int], list[int]]:
+    """The page's tags (start, end, whether it ends an element, name, attributes), without those inside raw elements.
+
+    Also the place in this list of each element's end tag by that of its start,
+    and the places where an article or main element starts that is no aside.
+    """
+    tags, ends, articles, opened, at, lower = [], {}, [], {}, 0, page.lower()
+    while tag := TAG.search(page, at):
+        at = tag.end()
+        end, name = bool(tag[1]), (tag[2] or "").lower()
+        if name in RAW and not end:
+            stop = re.compile(rf"</{re.escape(name)}\s*>").search(lower, at)
+            if stop or name in ("script", "style"):
+                at = stop.end() if stop else len(page)
+        elif end and opened.get(name):
+            ends[opened[name].pop()] = len(tags)
+        elif name and not end:
+            opened.setdefault(name, []).append(len(tags))
+            if name in ("article", "main") and not aside_name(tag[3]):
+                articles.append(len(tags))
+        tags.append((tag.start(), at, end, name, tag[3] or ""))
+    return tags, ends, articles
+
+
 def blocks(page: str) -> list[tuple[str, int, str]]:
     """The page's blocks in order: text, number of its characters inside links, and place ("aside", "article" or "").
 
@@ -59,8 +100,8 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
     missing end tag can't swallow the page.
     """
     found, text, linked, link = [], [], 0, 0
-    aside, article, at = None, 0, 0  # aside: the open element's name and how many of that name are open in it
-    lower = page.lower()
+    aside, article, at = None, 0, 0  # aside: the place of the open element's end tag
+    tags, ends, articles = elements(page)
 
     def close():
         nonlocal text, linked
@@ -74,30 +115,27 @@ def blocks(page: str) -> list[tuple[str, int, str]]:
         text.append(piece)
         linked += len(piece.strip()) if link else 0
 
-    while tag := TAG.search(page, at):
-        add(page[at : tag.start()])
-        at = tag.end()
-        end, name = tag[1], (tag[2] or "").lower()
-        if not name:
-            continue
-        if name in RAW and not end:
-            stop = re.compile(rf"</{re.escape(name)}\s*>").search(lower, at)
-            if stop or name in ("script", "style"):
-                at = stop.end() if stop else len(page)
+    for i, (start, after, end, name, attributes) in enumerate(tags):
+        add(page[at:start])
+        at = after
+        if not name or name in RAW:
             continue
         if name in BLOCK:
             close()
         if aside:
-            if name == aside[0]:
-                aside = (name, aside[1] + (-1 if end else 1))
-                aside = aside if aside[1] else None
-        elif not end and name not in VOID and name not in ("html", "body", "article", "main"):
+            if i == aside:
+                close()
+                aside = None
+        elif i in ends and name not in ("html", "body", "article", "main"):
+            word = aside_name(attributes)
             # An article's own header holds its title.
             marked = name in ASIDE and not (article and name == "header")
-            marked = marked or any(set(PART.findall(v.lower())) & ASIDE_NAMES for v in NAMES.findall(tag[3]))
-            if marked and lower.find(f"</{name}", at) >= 0:
+            marked = marked or word is not None and not (word == "header" and (article or name in HEADINGS))
+            inside = bisect(articles, i)
+            around = inside < len(articles) and articles[inside] < ends[i]
+            if marked and not (around and (name in WRAPPERS or name not in ASIDE)):
                 close()
-                aside = (name, 1)
+                aside = ends[i]
         if name in ("article", "main") and not aside:
             article = max(0, article + (-1 if end else 1))
         if name == "a":

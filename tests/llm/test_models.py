@@ -137,3 +137,13 @@ def test_main_text_of_pages(spark):
     assert main_text("<a" * 50_000) != "" and main_text('<p class="' * 5_000) is not None
     pages = spark.createDataFrame([(1, "u", None, "old"), (2, "u", "<p>x", "old")], "page_id long, url string, html string, text string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "x"]
+
+
+def test_names_that_only_mention_an_aside_keep_their_text():
+    text = "It was said that he had a boat, and that the boat was as old as the hills."
+    for name in ("content with-sidebar", "no-sidebar", "has-comments", "sidebar-left"):
+        assert main_text(f'<div class="{name}"><article><h2 class="section-header">Boats</h2><p>{text}</p></article></div>') == f"Boats {text}"
+    assert main_text(f'<div class="content with-sidebar"><p>{text}</p></div>') == text
+    assert main_text(f'<form id="search"><main><p>{text}</p></main></form>') == text
+    for aside in ('<div class="site-footer">', '<div class="box sidebar-left">', '<div id=comments><article class="comment">'):
+        assert main_text(f"<p>{text}</p>{aside}<p>I was there and it was not like this at all, so there it is.</p></article></div>") == text
