@@ -1,10 +1,11 @@
 """Main text of web pages by two-pass block rules.
 
-The first pass cuts a page into blocks and decides those it can: long blocks
-with enough stop words are text; blocks made of links, or inside menus,
-headers, footers, adverts, forms and the like, are not; an article element
-holds text whatever its words.  The second pass gives every undecided block,
-mostly short ones, the label of the nearest decided neighbour.
+The first pass cuts a page into blocks and decides those it can: blocks of some
+length with enough stop words are text, and so are long ones with few links in
+any language; blocks made of links, or inside menus, headers, footers, adverts,
+forms and the like, are not; an article element holds text whatever its words.
+The second pass gives every undecided block, a short one or one with many links,
+the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ STOP_WORDS = frozenset("""
     ser si sin sobre su sus también un una uno y ya
     """.split())
 LONG_WORDS, STOP_SHARE, LINK_SHARE = 10, 0.2, 0.5
+#: From so many bytes on, a block with at most this share of links is text without stop words too.  Bytes, as some
+#: scripts set no spaces and say more in a letter, which then takes more bytes.
+LONG_BYTES, FEW_LINKS = 120, 0.2
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -157,7 +161,8 @@ def main_text(page: str | None) -> str:
         elif linked > LINK_SHARE * len(text):
             labels.append(False)
         else:
-            labels.append(True if len(words) >= LONG_WORDS and stops >= STOP_SHARE * len(words) else None)
+            long = len(text.encode(errors="replace")) >= LONG_BYTES and linked <= FEW_LINKS * len(text)
+            labels.append(True if long or len(words) >= LONG_WORDS and stops >= STOP_SHARE * len(words) else None)
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, before = [], -1
     for i, (text, _, _) in enumerate(parts):

@@ -147,3 +147,12 @@ def test_names_that_only_mention_an_aside_keep_their_text():
     assert main_text(f'<form id="search"><main><p>{text}</p></main></form>') == text
     for aside in ('<div class="site-footer">', '<div class="box sidebar-left">', '<div id=comments><article class="comment">'):
         assert main_text(f"<p>{text}</p>{aside}<p>I was there and it was not like this at all, so there it is.</p></article></div>") == text
+
+
+def test_long_blocks_are_text_in_any_language():
+    russian = "Старый рыбак каждое утро выходил к морю, чинил сети и рассказывал детям длинные истории о далёких островах."
+    polish = ("Stary rybak każdego ranka wychodził nad morze, naprawiał sieci i opowiadał dzieciom długie historie "
+              "o dalekich wyspach, których nikt prócz niego nigdy nie widział.")
+    chinese = "老渔夫每天早晨都到海边去，修补渔网，给孩子们讲述遥远岛屿的漫长故事，那些岛屿除了他以外从来没有人见过。"
+    for text in (russian, polish, chinese):
+        assert main_text(f"<nav><a href=/>Menu</a></nav><div>{text}</div><footer>2020</footer>") == text
