@@ -11,9 +11,11 @@ from solwind.llm.line_dedup import drop_common_lines
 from solwind.llm.mixing import mix_sources
 from solwind.llm.ngram_join import near_duplicates
 from solwind.llm.packing import pack_documents
+from solwind.llm.phrase_mining import mine_phrases
 from solwind.llm.quality_net import score_quality, train_quality_model
 from solwind.llm.quality_rules import apply_policy, measure
 from solwind.llm.samples import fold
+from solwind.llm.secret_scan import FORMS, find_secrets, written_spans
 from solwind.llm.suffix_tree import score_texts
 from solwind.llm.vector_search import top_k
 
@@ -86,3 +88,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other random strings."""
+    found = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.col("secrets.kind")
+    counts = [F.size(F.filter(kinds, F.lit(form.kind).eqNullSafe)).cast("long").alias(f"n_{form.kind}") for form in FORMS]
+    known = F.filter("secrets", lambda s: s["rank"] < len(FORMS))
+    return found.select("doc_id", *counts, F.sha2(written_spans(known), 256).alias("base_sha256"), written_spans(F.col("secrets")).alias("spans"))
