@@ -79,12 +79,15 @@ def elements(page: str) -> tuple[list[tuple], dict[int, int], list[int]]:
     Also the place in this list of each element's end tag by that of its start,
     and the places where an article or main element starts that is no aside.
     """
-    tags, ends, articles, opened, at, lower = [], {}, [], {}, 0, page.lower()
+    tags, ends, articles, opened, at = [], {}, [], {}, 0
+    endless = set()  # raw elements whose end tag doesn't come again
     while tag := TAG.search(page, at):
         at = tag.end()
         end, name = bool(tag[1]), (tag[2] or "").lower()
-        if name in RAW and not end:
-            stop = re.compile(rf"</{re.escape(name)}\s*>").search(lower, at)
+        if name in RAW and not end and name not in endless:
+            stop = re.compile(rf"</{name}\s*>", re.IGNORECASE | re.ASCII).search(page, at)
+            if not stop:
+                endless.add(name)
             if stop or name in ("script", "style"):
                 at = stop.end() if stop else len(page)
         elif end and opened.get(name):

@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -156,3 +157,11 @@ def test_long_blocks_are_text_in_any_language():
     chinese = "老渔夫每天早晨都到海边去，修补渔网，给孩子们讲述遥远岛屿的漫长故事，那些岛屿除了他以外从来没有人见过。"
     for text in (russian, polish, chinese):
         assert main_text(f"<nav><a href=/>Menu</a></nav><div>{text}</div><footer>2020</footer>") == text
+
+
+def test_no_text_is_lost_after_scripts_and_unclosed_elements():
+    text = "This is the story of a man who went to the sea and was not seen again by his people."
+    assert main_text(f"<p>{'İ' * 12} {text}</p><SCRIPT>x</Script ><p>{text}</p>") == f"{'İ' * 12} {text} {text}"
+    start = time.perf_counter()
+    assert main_text("<svg>" * 400_000 + f"<p>{text}</p>") == text
+    assert time.perf_counter() - start < 20
