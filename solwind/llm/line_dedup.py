@@ -71,7 +71,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
     hits = found.join(common, "key")
     if keep_first:
         hits = hits.filter(~F.col("id").eqNullSafe(F.col("first")))
-    drops = hits.groupBy("id").agg(F.collect_set("key").alias("_common_lines"))
+    drops = hits.groupBy(F.col("id").alias("_document")).agg(F.collect_set("key").alias("_common_lines"))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def clean(texts: pd.Series, common_lines: pd.Series) -> pd.DataFrame:
@@ -88,7 +88,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
 
     # Marked so that a filter on the results doesn't run it twice.
     clean = clean.asNondeterministic()
-    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("id")), "left").withColumn("_clean", clean("text", "_common_lines"))
+    joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col("_document")), "left").withColumn("_clean", clean("text", "_common_lines"))
     kept = [F.col("_clean.text").alias("text") if c == "text" else F.col(c)
             for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*kept, "_clean.n_lines", "_clean.n_dropped")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from solwind.session import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts that the seeded order is summed in, so that no task orders a whole source.
 PARTS = 4096
-#: A document with more than this share of its pattern's words comes before all
-#: others in the order, so that the quota's end falls among smaller ones.
+#: Documents with more than this share of their pattern's words, at most 400 a
+#: pattern, are drawn one by one, as each could miss the quota by much.
 LARGE = 1 / 400
 
 
@@ -71,6 +72,37 @@ def min_cost_flow(arcs: list[tuple], start, end) -> list[int]:
             room[arc ^ 1] += push
 
 
+def nearest_sum(sizes: list[int], wanted: float, units: int = 5000) -> list[int]:
+    """Places of ``sizes`` whose sum is nearest to ``wanted``, early ones if they can do it.
+
+    Sums are exact up to ``units`` in all, else to about one part in ``units``.
+    """
+    unit = max(1, sum(sizes) / units)
+    steps = [round(size / unit) for size in sizes]
+    reached = [1]  # bit n: some of the first sizes add up to n units
+    for step in steps:
+        reached.append(reached[-1] | reached[-1] << step)
+    goal = min((n for n in range(reached[-1].bit_length()) if reached[-1] >> n & 1), key=lambda n: abs(n - wanted / unit))
+    places = []
+    for i in reversed(range(len(sizes))):
+        if not reached[i] >> goal & 1:
+            places.append(i)
+            goal -= steps[i]
+    return places
+
+
+def _draw_large(large: DataFrame) -> DataFrame:
+    """The large documents (row, size) that get one copy more: together their proportional share of what is wanted."""
+
+    def draw(docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values(["draw", "size", "row"])
+        wanted = docs["wanted"].iloc[0] / docs["pattern_size"].iloc[0] * docs["size"].sum()
+        return docs.iloc[nearest_sum(docs["size"].tolist(), wanted)][["pattern", "row", "size"]]
+
+    columns = large.select("pattern", "row", "size", "draw", "wanted", "pattern_size")
+    return columns.groupBy("pattern").applyInPandas(draw, "pattern array<string>, row long, size long")
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, copies: int = 2, seed: int = 13) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, source): doc_id, size, source, source_size, target, taken, copies.
 
@@ -87,7 +119,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, copie
     member = F.array_sort(F.array_distinct("source")) if several else F.array("source")
     sized = cut_lineage(docs.select(
         "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-        F.coalesce(member, F.array(F.lit(None).cast("string"))).alias("pattern"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")))
+        F.coalesce(member, F.array(F.lit(None).cast("string"))).alias("pattern"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.monotonically_increasing_id().alias("row")))
     patterns = [(tuple(r["pattern"]), r["size"]) for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()]
 
     sizes: dict = {}
@@ -107,14 +140,24 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, copie
     quotas = docs.sparkSession.createDataFrame(
         quota, "pattern array<string>, quota long, pattern_size long, source_size long, target double")
 
-    # Where each document stands in its pattern's seeded order, in words.
-    dealt = sized.join(F.broadcast(quotas), "pattern").withColumn(
-        "part", F.when(F.col("size") > LARGE * F.col("pattern_size"), -1).otherwise(F.pmod("draw", F.lit(PARTS))))
-    parts = dealt.groupBy("pattern", "part").agg(F.sum("size").alias("part_size"))
+    # Everyone gets the whole rounds; one copy more goes to as many documents as the rest of the quota wants.
+    rounds = F.floor(F.col("quota") / F.greatest("pattern_size", F.lit(1)))
+    dealt = sized.join(F.broadcast(quotas), "pattern").withColumn("rounds", rounds).withColumn(
+        "wanted", F.col("quota") - rounds * F.col("pattern_size")).withColumn("large", F.col("size") > LARGE * F.col("pattern_size"))
+    large = cut_lineage(_draw_large(dealt.filter("large")))
+    drawn = large.select("row", F.lit(1).alias("drawn"))
+    large_taken = large.groupBy("pattern").agg(F.sum("size").alias("large_taken"))
+    # Where each small document stands in its pattern's seeded order, in words.
+    small = dealt.filter("not large").withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    parts = small.groupBy("pattern", "part").agg(F.sum("size").alias("part_size"))
     starts = parts.withColumn("start", F.sum("part_size").over(Window.partitionBy("pattern").orderBy("part")) - F.col("part_size"))
     inside = Window.partitionBy("pattern", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (dealt.withColumn("until", F.sum("size").over(inside)).join(starts, ["pattern", "part"])
-              .withColumn("middle", F.col("start") + F.col("until") - F.col("size") / 2))
-    # A copy is taken while the order's place, the copy's rounds before it included, lies within the quota.
-    taken = sum((F.col("middle") + F.lit(copy) * F.col("pattern_size") < F.col("quota")).cast("long") for copy in range(copies))
+    middle = F.col("start") + F.col("until") - F.col("size") / 2
+    placed = (small.withColumn("until", F.sum("size").over(inside)).join(starts, ["pattern", "part"])
+              .join(large_taken, "pattern", "left")
+              .withColumn("more", middle < F.col("wanted") - F.coalesce("large_taken", F.lit(0))))
+    columns = [*dealt.columns, "more"]
+    placed = placed.select(columns).unionByName(
+        dealt.filter("large").join(drawn, "row", "left").withColumn("more", F.col("drawn").isNotNull()).select(columns))
+    taken = F.when(F.col("size") > 0, F.col("rounds") + F.col("more").cast("long")).otherwise(0)
     return placed.select("doc_id", "size", "source", "source_size", "target", (F.col("size") * taken).alias("taken"), taken.alias("copies"))

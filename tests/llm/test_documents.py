@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import keep_one_of_each_group, remove_common_lines
 from solwind.llm.components import connected_components
 from solwind.llm.line_dedup import drop_common_lines
-from solwind.llm.mixing import min_cost_flow, mix_sources, weighted_targets
+from solwind.llm.mixing import min_cost_flow, mix_sources, nearest_sum, weighted_targets
 from solwind.llm.ngram_join import linked_pairs, near_duplicates
 from solwind.llm.packing import best_boundaries, pack_documents
 from solwind.llm.quality_rules import ablation, apply_policy, measure
@@ -96,6 +96,26 @@ def test_one_of_many_copies_stays_whole(spark):
     assert {r.doc_id for r in keep_one_of_each_group(spark, cleaned, "").collect()} == {0, 12}
 
 
+def test_nearest_sum_equals_brute_force():
+    random = np.random.default_rng(8)
+    for _ in range(60):
+        sizes = random.integers(1, 300, random.integers(1, 9)).tolist()
+        wanted = random.uniform(0, sum(sizes))
+        best = min(abs(sum(some) - wanted) for n in range(len(sizes) + 1) for some in combinations(sizes, n))
+        assert abs(abs(sum(sizes[i] for i in nearest_sum(sizes, wanted)) - wanted) - best) < 1e-9
+
+
+def test_each_source_comes_near_its_target(spark):
+    # Source a has a few texts longer than its whole quota, beside many short ones.
+    sizes = [("a", 900), ("a", 800), ("a", 700), *[("a", 10)] * 60, *[("b", 7)] * 500, *[("c", n) for n in (50, 90, 130, 170, 210)]]
+    docs = spark.createDataFrame([(i, "word " * n, source) for i, (source, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    mix = mix_sources(docs, [1, 5, 1], share=0.5).collect()
+    for source in "abc":
+        mine = [r for r in mix if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 20
+    assert any(r.taken for r in mix if r.source == "a" and r.size == 10)
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mix = rows(mix_sources(docs, [5, 2, 1]))
     assert all(r.taken == r.size * r.copies and 0 <= r.copies <= 2 for r in mix.values())
@@ -160,3 +180,11 @@ def test_language_model_counts_and_probabilities(docs):
         assert r.score < 0
     assert scored[13].score > scored[13].base_score  # unseen, but of the same kind
     assert score_texts(docs, docs.limit(0)).count() == docs.count()
+
+
+def test_common_lines_go_from_documents_with_other_columns(docs):
+    named = docs.withColumn("id", F.lit(1)).withColumn("key", F.lit(2))
+    plain, left = rows(drop_common_lines(docs)), rows(drop_common_lines(named))
+    assert {i: (r.text, r.n_dropped) for i, r in left.items()} == {i: (r.text, r.n_dropped) for i, r in plain.items()}
+    assert {(r.id, r.key) for r in left.values()} == {(1, 2)}
+    assert drop_common_lines(named.limit(0)).count() == 0
