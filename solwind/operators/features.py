@@ -112,6 +112,14 @@ def with_location_code(df: DataFrame, codes: DataFrame | None = None) -> DataFra
     return df.join(codes, "location_id", "left")
 
 
+SENSOR_FEATURE_COLUMNS = [
+    *READING_COLUMNS, "solar_delta", "wind_delta", "ghi_delta",
+    "solar_power_kw_rstd6", "wind_power_kw_rstd6", "ghi_w_m2_rstd6",
+    "solar_power_kw_rmean6", "wind_power_kw_rmean6", "ghi_w_m2_rmean6",
+    "ghi_solar_ratio", "solar_cap_util", "wind_cap_util",
+    "solar_zero_delta", "wind_zero_delta", "hour", "month", "is_day", "location_code"]
+
+
 def sensor_features(df: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """The 13 reading columns plus the 18 detector features built from sensor
     behaviour, without gap filling; no row is added or removed."""
@@ -132,13 +140,8 @@ def sensor_features(df: DataFrame, codes: DataFrame | None = None) -> DataFrame:
         })
     )
     out = with_location_code(out, codes)
-    ordered = [*READING_COLUMNS, "solar_delta", "wind_delta", "ghi_delta",
-               "solar_power_kw_rstd6", "wind_power_kw_rstd6", "ghi_w_m2_rstd6",
-               "solar_power_kw_rmean6", "wind_power_kw_rmean6", "ghi_w_m2_rmean6",
-               "ghi_solar_ratio", "solar_cap_util", "wind_cap_util",
-               "solar_zero_delta", "wind_zero_delta", "hour", "month", "is_day", "location_code"]
-    extra = [c for c in out.columns if c not in ordered]
-    return out.select(*ordered, *extra)
+    extra = [c for c in out.columns if c not in SENSOR_FEATURE_COLUMNS]
+    return out.select(*SENSOR_FEATURE_COLUMNS, *extra)
 
 
 def feature_array(features=DETECTOR_FEATURES, prefix: str = ""):

@@ -36,6 +36,7 @@ from solwind.plans import retrain as rt
 from solwind.schema import KEYS, READING_COLUMNS, SCALED_COLUMNS, SPLITS, TARGETS
 from solwind.session import cut_lineage, scratch_path
 from solwind.sources import corrections as corr
+from solwind.sources import feature_table as ft
 from solwind.sources import model_store as ms
 from solwind.sources.ingest import (CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean,
                                     run_ingest, with_clean)
@@ -71,6 +72,21 @@ def merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean_table(spark, result.clean_path)
 
 
+def refresh_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest and store the detector features, merge the correction
+    deliveries, and refresh only the features that they touch (twice: the
+    second run must change nothing); the stored features are returned."""
+    folder = scratch_path(spark, "features")
+    clean_path = run_ingest(spark, tables_dir, folder).clean_path
+    ft.build_feature_table(spark, clean_path, folder)
+    corrections = read_table(spark, tables_dir, "reading_corrections")
+    sites = read_table(spark, tables_dir, "sites")
+    for _ in range(2):
+        corr.merge_into_table(spark, clean_path, corrections, sites, os.path.join(folder, "rejected"))
+        ft.refresh_feature_table(spark, clean_path, folder, corr.corrected_keys(corrections, sites))
+    return ft.read_feature_table(spark, folder).select(*fx.SENSOR_FEATURE_COLUMNS)
+
+
 def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw feed as delivered, read with its declared schema; ids
     normalised and NaN as null, every row kept."""
@@ -603,6 +619,8 @@ _FILLED = (ts.HOURLY_GRID_CTE, ts.FFILL_CTE, ts.INTERPOLATED_CTE)
 INGEST_READINGS_SQL = CLEAN_READINGS_SQL
 SCAN_READINGS_SQL = SCAN_READINGS_BODY
 MERGE_CORRECTIONS_SQL = with_clean(corr.MERGE_CORRECTIONS_BODY, corr.MERGED_CTE)
+REFRESH_FEATURES_SQL = with_clean(fx.SENSOR_FEATURES_BODY.replace("FROM clean", "FROM corrected"), corr.MERGED_CTE,
+                                  f"corrected AS ({corr.MERGE_CORRECTIONS_BODY})")
 LOAD_PROFILE_SQL = with_clean(pf.LOAD_PROFILE_SQL)
 DATASET_MANIFEST_SQL = with_clean(pf.DATASET_MANIFEST_SQL)
 SUMMARY_STATS_SQL = with_clean(pf.SUMMARY_STATS_SQL)
@@ -667,6 +685,7 @@ REFERENCE_SQL = {
     "ingest_readings": INGEST_READINGS_SQL,
     "scan_readings": SCAN_READINGS_SQL,
     "merge_corrections": MERGE_CORRECTIONS_SQL,
+    "refresh_features": REFRESH_FEATURES_SQL,
     "load_profile": LOAD_PROFILE_SQL,
     "dataset_manifest": DATASET_MANIFEST_SQL,
     "summary_stats": SUMMARY_STATS_SQL,
