@@ -166,3 +166,41 @@ def test_improvements_example(spark):
     assert got[("chart", "mape")] is None
     imp = {(r["target"], r["metric"]): r["improvement_pct"] for r in fm.forecast_improvement(metrics).collect()}
     assert imp[("solar_power_kw", "mae")] == pytest.approx(50.0, abs=1e-6)
+
+
+def test_blocks_hold_every_whole_window_once(spark):
+    panel = _panel(spark).withColumn("f1", F.when((F.col("f1") == 5) & (F.col("location_id") == "A"), None).otherwise(F.col("f1")))
+    blocks = sq.series_blocks(sq.numbered_steps(panel, features=["f1"]), history=3, rows=4).collect()
+    got = [(r["location_id"], x.ravel().tolist(), y.tolist()) for r in blocks
+           for x, y in zip(*lstm.block_windows(np.array(r["values"], np.float32).reshape(-1, 4), 1, 3))]
+    full = sq.sequence_windows(panel, features=["f1"], history=3).collect()
+    expected = [(r["location_id"], [step[0] for step in r["x"]], list(r["y"])) for r in full]
+    assert sum(r["windows"] for r in blocks) == len(expected)
+    assert sorted(got) == sorted(e for e in expected if None not in e[1])
+
+
+def test_pool_keeps_every_window(spark):
+    chunks = [(np.arange(i, i + 7)[:, None], np.arange(i, i + 7)) for i in range(0, 700, 7)]
+    out = [y for _, y in lstm.shuffled(iter(chunks), np.random.default_rng(1), pool=50)]
+    assert max(map(len, out)) <= 107 and sorted(np.concatenate(out)) == list(range(700))
+    assert np.concatenate(out).tolist() != list(range(700))
+
+
+def test_training_on_all_windows_lowers_the_loss(spark):
+    rng = np.random.default_rng(4)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(site, base + dt.timedelta(hours=i), "train" if site < "E" else "val", float(np.sin(i / 3) + rng.normal() / 10))
+            for site in "ABCDEF" for i in range(400)]
+    panel = spark.createDataFrame(rows, "location_id string, timestamp timestamp_ntz, split string, solar_power_kw double").withColumns(
+        {"wind_power_kw": F.col("solar_power_kw"), "total_power_kw": F.when(F.rand(1) > 0.01, F.col("solar_power_kw"))})
+    blocks = sq.series_blocks(sq.numbered_steps(panel, features=["solar_power_kw"]), history=6, rows=100)
+    train, val = blocks.filter("split = 'train'"), blocks.filter("split = 'val'")
+    options = {"epochs": 5, "seed": 3, "batch_size": 64, "steps": 6, "n_in": 1, "hidden": 8}
+    found = lstm.fit_series(train, val, **options)
+    losses = [h["val_loss"] for h in found.history]
+    assert losses[-1] < losses[0] and np.isfinite(losses).all()
+    assert found.best_epoch == 1 + int(np.argmin(losses))
+    again = lstm.fit_series(train.repartition(3), val, **options)
+    assert all(np.allclose(found.params[k], again.params[k], atol=1e-5) for k in found.params)
+    with pytest.raises(ValueError):
+        lstm.fit_series(train.limit(0), val, **options)
