@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solwind.functions.expressions import round_half_even
 from solwind.operators import detection_metrics as dm
 from solwind.operators import features as fx
 from solwind.operators.iforest import Forest, fit_forest, score_forest
@@ -134,6 +135,28 @@ def detection_report(run: DetectionRun) -> dict:
     }
 
 
+def detector_report(run: DetectionRun) -> DataFrame:
+    """One row: the detector's quality on the test rows, overall and per site,
+    with the contamination and the features it uses.  The sites' entries stay
+    in Spark."""
+    scored = run.test_scored
+    rows = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("anomaly") == 1).alias("test_anomalies"))
+    matrix = dm.confusion_matrix(scored).select(F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"))
+    # A handful of rows, in the order in which they are made.
+    classes = dm.classification_report(scored).select(F.struct("label", "precision", "recall", "f1", "support").alias("c"))
+    classes = classes.agg(F.collect_list("c").alias("classification_report"))
+    precision = dm.average_precision(scored).select(round_half_even(F.col("average_precision"), 4).alias("avg_precision_score"))
+    sites = dm.site_detection_metrics(scored).agg(F.array_sort(F.collect_list(F.struct(
+        F.col("location_id").alias("location"), "f1", "precision", "recall", F.col("n_true").alias("n_anomalies_true"),
+        F.col("n_pred").alias("n_anomalies_pred")))).alias("per_location"))
+    out = rows
+    for part in (matrix, classes, precision, sites):
+        out = out.crossJoin(part)
+    return out.select(
+        "test_rows", "test_anomalies", F.lit(run.contamination).cast("double").alias("best_contamination"), "confusion_matrix",
+        "classification_report", "avg_precision_score", "per_location", F.array(*map(F.lit, run.forest.feature_names)).alias("feature_names"))
+
+
 def store_detection(spark: SparkSession, run: DetectionRun, folder: str) -> None:
     """Save a run: the forest with its feature names, site codes,
     contamination and threshold; the sweep table; the scored test rows; and

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solwind.operators import features as fx
@@ -24,11 +24,13 @@ from solwind.operators import forecast_metrics as fm
 from solwind.operators import lstm
 from solwind.operators import sequences as sq
 from solwind.operators.iforest import Forest, score_forest
+from solwind.operators.scaling import standard_scale
 from solwind.operators.timeseries import mask_and_impute
 from solwind.plans import preprocess as pp
 from solwind.plans.detection import DetectionRun
-from solwind.schema import DETECTOR_FEATURES, KEYS, TARGETS
+from solwind.schema import DETECTOR_FEATURES, FORECAST_FEATURES, KEYS, TARGETS
 from solwind.session import checkpoint_partitions, cut_lineage, scratch_path
+from solwind.sources.model_store import StoredForecaster
 
 SAMPLE_CAPS = {"train": 40_000, "val": 10_000, "test": 10_000}
 
@@ -63,20 +65,23 @@ class Experiment:
 
 
 def sampled_windows(numbered: DataFrame, keys: DataFrame, capped: bool) -> DataFrame:
-    """Windows of the sampled keys; the request table is broadcast only when
+    """Windows of the sampled keys, those holding a null left out (a series
+    flagged throughout has no values to impute from); the request table is broadcast only when
     a sample cap bounds it.  They are saved as a reliable checkpoint, not as
     Parquet: the models read whole rows, and a checkpoint avoids decoding
     624-element arrays through the columnar reader."""
-    return checkpoint_partitions(sq.gather_windows(numbered, keys, bounded=capped))
+    windows = sq.gather_windows(numbered, keys, bounded=capped)
+    return checkpoint_partitions(windows.filter(~F.exists("x_flat", F.isnull) & ~F.exists("y", F.isnull)))
 
 
-def run_experiment(clean: DataFrame, detection: DetectionRun, seed: int = 42, epochs: int = 15,
-                   caps: dict | None = None, prep: pp.Preprocessed | None = None) -> Experiment:
-    caps = {**SAMPLE_CAPS, **(caps or {})}
-    prep = prep or pp.preprocess(clean)
-    raw = cut_lineage(prep.scaled)
+def cleaned_splits(clean: DataFrame, detection: DetectionRun, prep: pp.Preprocessed) -> DataFrame:
+    """The cleaned table of a detection run, saved."""
     sensor = fx.sensor_features(clean, detection.codes)
-    cleaned = cut_lineage(clean_dataset(raw, sensor, detection.forest, detection.threshold))
+    return cut_lineage(clean_dataset(prep.scaled, sensor, detection.forest, detection.threshold))
+
+
+def run_experiment(raw: DataFrame, cleaned: DataFrame, seed: int = 42, epochs: int = 15, caps: dict | None = None) -> Experiment:
+    caps = {**SAMPLE_CAPS, **(caps or {})}
     raw_steps = cut_lineage(sq.numbered_steps(raw))
     clean_steps = cut_lineage(sq.numbered_steps(cleaned))
     keys = {s: cut_lineage(sq.sample_window_keys(raw_steps, s, caps[s], seed)) for s in ("train", "val", "test")}
@@ -129,14 +134,123 @@ def store_experiment(spark: SparkSession, exp: Experiment, folder: str) -> None:
         .json(os.path.join(folder, "report"))
 
 
+# ---------------------------------------------------------------------------
+# Forecasters trained on every window
+
+
+@dataclass
+class Forecasters:
+    raw: lstm.FitResult
+    cleaned: lstm.FitResult
+    train_windows: int      # of the raw splits
+
+
+def train_forecasters(raw: DataFrame, cleaned: DataFrame, seed: int = 42, epochs: int = 15) -> Forecasters:
+    """One forecaster for the raw and one for the cleaned splits, from the
+    same starting weights, each trained on all windows of its train split and
+    chosen by all windows of its val split."""
+    start = lstm.init_params(seed=seed)
+    fits, windows = [], []
+    for table in (raw, cleaned):
+        blocks = cut_lineage(sq.series_blocks(sq.numbered_steps(table.filter(F.col("split").isin("train", "val")))))
+        train = blocks.filter(F.col("split") == "train")
+        windows.append(train.agg(F.sum("windows")).first()[0])
+        fits.append(lstm.fit_series(train, blocks.filter(F.col("split") == "val"), epochs=epochs, seed=seed, init=start))
+    return Forecasters(*fits, windows[0])
+
+
+REPORT_SCHEMA = """model_config struct<input_dim: int, hidden_dim: int, seq_len: int, n_targets: int, n_epochs: int, batch_size: int,
+    train_rows: bigint, input_features: array<string>>, test_windows bigint,
+  metrics_raw map<string, struct<mae: double, rmse: double, mape: double>>,
+  metrics_clean map<string, struct<mae: double, rmse: double, mape: double>>,
+  mae_improvements_pct map<string, double>, avg_mae_improvement_pct double,
+  training_history_raw struct<train_loss: array<double>, val_loss: array<double>>,
+  training_history_clean struct<train_loss: array<double>, val_loss: array<double>>"""
+
+
+def forecast_report(raw: DataFrame, models: Forecasters, batch_size: int = 256) -> DataFrame:
+    """One row: both forecasters' settings, errors on every raw test window,
+    the gain from cleaning per target, and the losses of each epoch."""
+    tests = cut_lineage(forecast_windows(raw, models.raw.params, "test").withColumn("model", F.lit("raw")).unionByName(
+        forecast_windows(raw, models.cleaned.params, "test").withColumn("model", F.lit("cleaned"))))
+    found = {(r["model"], r["target"]): (r["mae"], r["rmse"], r["mape"]) for r in fm.forecast_metrics(tests).collect()}
+    metrics = {model: {t: found.get((model, t), (None, None, None)) for t in TARGETS} for model in ("raw", "cleaned")}
+    gains = {t: round(100 * (metrics["raw"][t][0] - metrics["cleaned"][t][0]) / (metrics["raw"][t][0] + fm.IMPROVEMENT_GUARD), 2)
+             for t in TARGETS if ("raw", t) in found}
+    losses = [tuple([None if h[k] is None else round(h[k], 6) for h in fit.history] for k in ("train_loss", "val_loss"))
+              for fit in (models.raw, models.cleaned)]
+    n_in, hidden = models.raw.params["Wx"].shape[0], models.raw.params["Wh"].shape[0]
+    config = (n_in, hidden, 24, len(TARGETS), len(models.raw.history), batch_size, models.train_windows, list(FORECAST_FEATURES))
+    row = (config, tests.count() // (2 * len(TARGETS)), metrics["raw"], metrics["cleaned"], gains,
+           round(sum(gains.values()) / len(gains), 2) if gains else None, *losses)
+    return raw.sparkSession.createDataFrame([row], REPORT_SCHEMA)
+
+
+def next_hour_forecast(rows: DataFrame, model: StoredForecaster, history: int = 24) -> DataFrame:
+    """The power of each site in the hour after its last row, in kW.
+
+    ``rows`` are complete processed rows in original units.  Scaler, site codes
+    and weights are used as stored, so a forecast depends on nothing but the
+    site's own last ``history`` rows; sites with fewer rows, or without a
+    stored code, get none.  Only those rows are kept before the shuffle.
+    """
+    last = Window.partitionBy("location_id").orderBy(F.desc("timestamp"))
+    recent = rows.withColumn("_back", F.row_number().over(last)).filter(F.col("_back") <= history)
+    coded = recent.drop("location_code").join(model.codes, "location_id")
+    steps = standard_scale(coded, model.scaler).select(*KEYS, F.array(*[F.col(c).cast("float") for c in FORECAST_FEATURES]).alias("_step"))
+    windows = (steps.groupBy("location_id").agg(F.array_sort(F.collect_list(F.struct("timestamp", "_step"))).alias("_rows"))
+               .filter(F.size("_rows") == history)
+               .select("location_id", (F.element_at("_rows", -1)["timestamp"] + F.expr("interval 1 hour")).alias("timestamp"),
+                       F.flatten("_rows._step").alias("x_flat"), F.array_repeat(F.lit(0.0).cast("float"), len(TARGETS)).alias("y")))
+    forecasts = lstm.predict(windows, model.params)
+
+    def in_kw(target: str):
+        mean, scale = model.scaler[target]
+        return (F.max(F.when(F.col("target") == target, F.col("predicted"))) * scale + mean).alias(target)
+
+    return forecasts.groupBy(*KEYS).agg(*[in_kw(t) for t in TARGETS])
+
+
+def forecast_baselines(unscaled: DataFrame, scaler: dict, history: int = 24) -> DataFrame:
+    """Errors of repeating the last hour (lag1) and the same hour of the day
+    before (lag24) on all test windows: baseline, target, windows, mae, rmse.
+
+    Errors are in the forecaster's units, so a trained model has to beat
+    them.  One pass over the test rows; both errors are null without windows."""
+    series = Window.partitionBy("location_id").orderBy("timestamp")
+    test = unscaled.filter(F.col("split") == "test").withColumn("_i", F.row_number().over(series)).filter(F.col("_i") > history)
+    errors = F.array(*[F.struct(F.lit(f"lag{k}").alias("baseline"), F.lit(t).alias("target"),
+                                ((F.col(t) - F.col(f"{t}_lag{k}")) / F.lit(scaler[t][1])).alias("e")) for k in (1, 24) for t in TARGETS])
+    found = test.select(F.explode(errors).alias("r")).groupBy("r.baseline", "r.target").agg(
+        F.count(F.lit(1)).alias("windows"), F.avg(F.abs("r.e")).alias("mae"), F.sqrt(F.avg(F.col("r.e") ** 2)).alias("rmse"))
+    every = unscaled.sparkSession.createDataFrame([(f"lag{k}", t) for k in (1, 24) for t in TARGETS], "baseline string, target string")
+    return every.join(found, ["baseline", "target"], "left").select(
+        "baseline", "target", F.coalesce("windows", F.lit(0)).cast("long").alias("windows"), "mae", "rmse")
+
+
+# Reference SQL (DuckDB dialect) over the processed rows in original units.
+FORECAST_BASELINES_BODY = "SELECT b.baseline, b.target, count(e) AS windows, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse FROM (" + " UNION ALL ".join(
+    f"SELECT 'lag{k}' AS baseline, '{t}' AS target" for k in (1, 24) for t in TARGETS) + ") b LEFT JOIN (" + " UNION ALL ".join(
+    f"SELECT 'lag{k}' AS baseline, '{t}' AS target, ({t} - {t}_lag{k}) / (SELECT scale FROM processed_scaler WHERE \"column\" = '{t}') AS e FROM tested"
+    for k in (1, 24) for t in TARGETS) + """) f ON f.baseline = b.baseline AND f.target = b.target GROUP BY b.baseline, b.target"""
+
+TESTED_CTE = """tested AS (SELECT * FROM processed_positioned WHERE split = 'test'
+  QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY "timestamp") > 24)"""
+
+
 _RUNS: dict = {}
 
 
-def cached_experiment(spark: SparkSession, key: tuple, clean_factory, detection_factory,
-                      prep_factory=None) -> Experiment:
-    k = (spark.sparkContext.applicationId, key)
+def cached(spark: SparkSession, kind: str, key: tuple, make):
+    """``make()``, once per session and version of the input."""
+    k = (spark.sparkContext.applicationId, kind, key)
     if k not in _RUNS:
-        exp = run_experiment(clean_factory(), detection_factory(), prep=prep_factory() if prep_factory else None)
-        store_experiment(spark, exp, scratch_path(spark, "experiment"))
-        _RUNS[k] = exp
+        _RUNS[k] = make()
     return _RUNS[k]
+
+
+def stored_experiment(spark: SparkSession, raw: DataFrame, cleaned: DataFrame) -> Experiment:
+    """A run of the experiment, its results saved."""
+    exp = run_experiment(raw, cleaned)
+    store_experiment(spark, exp, scratch_path(spark, "experiment"))
+    return exp

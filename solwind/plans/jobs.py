@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from solwind.functions.expressions import target_label
 from solwind.operators import detection_metrics as dm
+from solwind.operators import episodes as ep
 from solwind.operators import faults as flt
 from solwind.operators import features as fx
+from solwind.operators import feed_quality as fq
 from solwind.operators import forecast_metrics as fm
 from solwind.operators import lstm
 from solwind.operators import power as pw
@@ -146,6 +148,17 @@ def plant_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
                            read_table(spark, tables_dir, "plants"))
 
 
+def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's runs of faulty hours, with their fault types and measured
+    against expected energy."""
+    return ep.fault_episodes(_clean(spark, tables_dir))
+
+
+def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete, revised and delayed each site's readings were, by month."""
+    return fq.feed_quality(read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "sites"))
+
+
 def monthly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.monthly_energy(_clean(spark, tables_dir))
 
@@ -468,9 +481,30 @@ def best_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning and forecasting
 
 
-def _experiment(spark: SparkSession, tables_dir: str):
-    return fc.cached_experiment(spark, input_version(spark, tables_dir), lambda: _clean(spark, tables_dir),
-                                lambda: _detection(spark, tables_dir), lambda: _prep(spark, tables_dir))
+def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned splits, saved once per version of the input."""
+    return fc.cached(spark, "cleaned", input_version(spark, tables_dir), lambda: fc.cleaned_splits(
+        _clean(spark, tables_dir), _detection(spark, tables_dir), _prep(spark, tables_dir)))
+
+
+def _experiment(spark: SparkSession, tables_dir: str) -> fc.Experiment:
+    return fc.cached(spark, "experiment", input_version(spark, tables_dir), lambda: fc.stored_experiment(
+        spark, _processed(spark, tables_dir), _cleaned(spark, tables_dir)))
+
+
+def _forecasters(spark: SparkSession, tables_dir: str) -> tuple[fc.Forecasters, str]:
+    """Forecasters trained on every window, and the folder where they are
+    stored with what serving them needs."""
+
+    def train():
+        models = fc.train_forecasters(_processed(spark, tables_dir), _cleaned(spark, tables_dir))
+        folder = scratch_path(spark, "forecasters")
+        scaler, codes = scaler_frame(spark, _prep(spark, tables_dir).scaler), _detection(spark, tables_dir).codes
+        for name, fit in (("raw", models.raw), ("cleaned", models.cleaned)):
+            ms.save_forecaster(spark, fit.params, scaler, codes, os.path.join(folder, name))
+        return models, folder
+
+    return fc.cached(spark, "forecasters", input_version(spark, tables_dir), train)
 
 
 def _processed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,9 +525,7 @@ def clean_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed rows scored by the tuned forest on their unscaled sensor
     features, flagged, with flagged targets masked and imputed per site and
     split; adds pred_anomaly and anomaly_score."""
-    run = _detection(spark, tables_dir)
-    sensor = fx.sensor_features(_clean(spark, tables_dir), run.codes)
-    return fc.clean_dataset(_processed(spark, tables_dir), sensor, run.forest, run.threshold)
+    return _cleaned(spark, tables_dir)
 
 
 def mask_and_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -558,10 +590,47 @@ def cleaning_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fm.experiment_table(fm.forecast_metrics(_experiment(spark, tables_dir).forecasts))
 
 
+def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings, test errors, gains from cleaning and training history of the
+    forecasters trained on all windows; also written as JSON beside their
+    stored weights."""
+    models, folder = _forecasters(spark, tables_dir)
+    report = cut_lineage(fc.forecast_report(_processed(spark, tables_dir), models))
+    report.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "report"))
+    return report
+
+
+def next_hour_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's solar, wind and total power in the hour after its latest
+    complete reading, by the stored forecaster trained on cleaned data."""
+    _, folder = _forecasters(spark, tables_dir)
+    return fc.next_hour_forecast(_prep(spark, tables_dir).unscaled, ms.load_forecaster(spark, os.path.join(folder, "cleaned")))
+
+
+def forecast_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of two naive forecasts on all test windows, the bar that a
+    trained forecaster has to beat."""
+    prep = _prep(spark, tables_dir)
+    return fc.forecast_baselines(prep.unscaled, prep.scaler)
+
+
 # --------------------------------------------------------------------------
 # Stored models and reports
 
 
+def detector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detector's quality overall and per site.  The report is written as
+    JSON and with the stored forest, and the cleaned splits are stored as
+    tables, one folder per split."""
+    run, folder = _detection(spark, tables_dir), scratch_path(spark, "detector-report")
+    report = cut_lineage(det.detector_report(run))
+    report.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "report"))
+    ms.save_detector(spark, run.forest, run.threshold, run.contamination, run.codes, os.path.join(folder, "detector"))
+    report.write.mode("overwrite").parquet(os.path.join(folder, "detector", "report"))
+    write_splits(_cleaned(spark, tables_dir), os.path.join(folder, "cleaned"))
+    return report
+
+
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaler, forest and forecaster weights written as tables, read back,
     one row per stored item."""
@@ -590,7 +659,7 @@ def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     run = _detection(spark, tables_dir)
     exp = _experiment(spark, tables_dir)
-    metrics = fm.forecast_metrics(exp.forecasts).withColumn("label", target_label("target"))
+    metrics = cut_lineage(_forecast_metrics(spark, tables_dir)).withColumn("label", target_label("target"))
     forecast = {
         "metrics": {f"{r['model']}/{r['label']}": {k: r[k] for k in ("mae", "rmse", "mape")}
                     for r in metrics.collect()},
@@ -621,6 +690,8 @@ SCAN_READINGS_SQL = SCAN_READINGS_BODY
 MERGE_CORRECTIONS_SQL = with_clean(corr.MERGE_CORRECTIONS_BODY, corr.MERGED_CTE)
 REFRESH_FEATURES_SQL = with_clean(fx.SENSOR_FEATURES_BODY.replace("FROM clean", "FROM corrected"), corr.MERGED_CTE,
                                   f"corrected AS ({corr.MERGE_CORRECTIONS_BODY})")
+FAULT_EPISODES_SQL = with_clean(ep.FAULT_EPISODES_SQL)
+FEED_QUALITY_SQL = fq.FEED_QUALITY_SQL
 LOAD_PROFILE_SQL = with_clean(pf.LOAD_PROFILE_SQL)
 DATASET_MANIFEST_SQL = with_clean(pf.DATASET_MANIFEST_SQL)
 SUMMARY_STATS_SQL = with_clean(pf.SUMMARY_STATS_SQL)
@@ -676,6 +747,7 @@ FEATURE_MANIFEST_SQL = with_clean(pp.FEATURE_MANIFEST_SQL, *_POSITIONED)
 SPLIT_STORE_SQL = POSITIONAL_SPLIT_SQL
 _ENGINEERED = (*_FILLED, ts.OBSERVED_FILLED_CTE,
                *pp.engineered_ctes(ts.LAG_FEATURES_SQL, ts.ROLLING_FEATURES_SQL))
+FORECAST_BASELINES_SQL = with_clean(fc.FORECAST_BASELINES_BODY, *_ENGINEERED, fc.TESTED_CTE)
 PREPROCESS_SQL = with_clean(pp.PROCESSED_SELECT_SQL, *_ENGINEERED)
 ALIGN_FEATURES_SQL = with_clean(pp.ALIGN_FEATURES_BODY, *_ENGINEERED, fx.SENSOR_CTE)
 SEQUENCE_WINDOWS_SQL = with_clean(pp.SEQUENCE_WINDOWS_BODY, *_ENGINEERED, pp.PROCESSED_CTE)
@@ -686,6 +758,9 @@ REFERENCE_SQL = {
     "scan_readings": SCAN_READINGS_SQL,
     "merge_corrections": MERGE_CORRECTIONS_SQL,
     "refresh_features": REFRESH_FEATURES_SQL,
+    "fault_episodes": FAULT_EPISODES_SQL,
+    "feed_quality": FEED_QUALITY_SQL,
+    "forecast_baselines": FORECAST_BASELINES_SQL,
     "load_profile": LOAD_PROFILE_SQL,
     "dataset_manifest": DATASET_MANIFEST_SQL,
     "summary_stats": SUMMARY_STATS_SQL,

@@ -26,6 +26,13 @@ class StoredDetector:
     codes: DataFrame          # location_id, location_code
 
 
+@dataclass
+class StoredForecaster:
+    params: dict
+    scaler: dict              # column: (mean, scale)
+    codes: DataFrame          # location_id, location_code
+
+
 def save_scaler(scaler: DataFrame, path: str) -> None:
     scaler.select("column", "mean", "scale").write.mode("overwrite").parquet(path)
 
@@ -61,6 +68,18 @@ def load_weights(spark: SparkSession, path: str) -> dict:
     return lstm.params_from_frame(spark.read.parquet(path))
 
 
+def save_forecaster(spark: SparkSession, params: dict, scaler: DataFrame, codes: DataFrame, path: str) -> None:
+    """Everything that serving a forecast needs: weights, scaler and site codes."""
+    save_weights(spark, params, os.path.join(path, "weights"))
+    save_scaler(scaler, os.path.join(path, "scaler"))
+    codes.select("location_id", "location_code").write.mode("overwrite").parquet(os.path.join(path, "site_codes"))
+
+
+def load_forecaster(spark: SparkSession, path: str) -> StoredForecaster:
+    return StoredForecaster(load_weights(spark, os.path.join(path, "weights")), load_scaler(spark, os.path.join(path, "scaler")),
+                            spark.read.parquet(os.path.join(path, "site_codes")))
+
+
 def stored_items(spark: SparkSession, scaler_path: str, detector_path: str, weights_path: str) -> DataFrame:
     """Everything stored, one row per item: kind, name, n_values, values."""
     def item(kind, name, values):
