@@ -28,7 +28,7 @@ HASHED = 1 << (ID_BITS - 1)
 HALF_BITS = 63
 HALF = np.uint64((1 << HALF_BITS) - 1)
 #: Entries that a task holds before it hands its filter on, and tokens that one part of the merged filter stands for.
-FILTER_ENTRIES, PART_TOKENS = 1 << 21, 1 << 20
+FILTER_ENTRIES, PART_TOKENS = 1 << 20, 1 << 20
 
 SPACE, BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -142,7 +142,7 @@ def word_counts(docs: DataFrame, hashed: int = HASHED) -> DataFrame:
     """Every word of every language: lang, word, id and n, its number of occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=1 << 22):
+        for batch in slices(batches):
             words, rows, _ = split_words(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
             pairs, counts = np.unique(words.indices.to_numpy().astype(np.int64) * len(langs.dictionary)
@@ -179,7 +179,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int, hashed: int = H
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries: list[tuple] = []
-        for batch in slices(batches, max_bytes=1 << 22):
+        for batch in slices(batches):
             words, rows, joined = split_words(batch.column("text"))
             if len(rows) < 2:
                 continue
@@ -267,6 +267,10 @@ def mine_phrases(docs: DataFrame, least: int = 10, share: int = 50, top: int = 2
         F.when(F.col("second"), F.col("left2")).otherwise(F.col("left1")).alias("l"),
         F.when(F.col("second"), F.col("right2")).otherwise(F.col("right1")).alias("r"),
         F.when(F.col("second"), F.col("score2")).otherwise(F.col("score1")).alias("score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).join(totals, "lang")
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    # The first phrases of a language are among the first of each share of it, so no task sorts a whole language.
+    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(256))).orderBy(*order)
+    first_of_shares = found.withColumn("rank", F.row_number().over(shares)).filter(F.col("rank") <= top)
+    return (first_of_shares.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+            .filter(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score"))
