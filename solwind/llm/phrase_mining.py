@@ -28,7 +28,7 @@ HASHED = 1 << (ID_BITS - 1)
 HALF_BITS = 63
 HALF = np.uint64((1 << HALF_BITS) - 1)
 #: Entries that a task holds before it hands its filter on, and tokens that one part of the merged filter stands for.
-FILTER_ENTRIES, PART_TOKENS = 1 << 20, 1 << 20
+FILTER_ENTRIES, PART_TOKENS = 1 << 19, 1 << 19
 
 SPACE, BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -90,13 +90,23 @@ def unpack_ids(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def merge(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries in order, those of equal keys added up."""
-    order = np.lexsort((low, high))
+    """Entries in order, those of equal keys added up.
+
+    A stable sort by the upper half merges filters that are in order already;
+    the lower half decides only where upper halves of different keys are equal.
+    """
+    order = np.argsort(high, kind="stable")
     high, low, counts = high[order], low[order], counts[order]
-    new = np.ones(len(high), bool)
-    new[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
-    at = np.flatnonzero(new)
-    return high[at], low[at], np.add.reduceat(counts, at) if len(at) else counts
+    same = high[1:] == high[:-1]
+    if (low[1:][same] != low[:-1][same]).any():
+        order = np.lexsort((low, high))
+        high, low, counts = high[order], low[order], counts[order]
+        same = high[1:] == high[:-1]
+    same &= low[1:] == low[:-1]
+    if not same.any():
+        return high, low, counts
+    at = np.flatnonzero(np.concatenate([[True], ~same]))
+    return high[at], low[at], np.add.reduceat(counts, at)
 
 
 def write_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, part_bits: int) -> dict[str, object]:
@@ -170,8 +180,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int, hashed: int = H
     part_bits = max(6, (tokens // PART_TOKENS).bit_length())
     own = {(r["lang"], r["word"].encode()): r["id"] for r in words.filter(F.col("id") >= HASHED).select("lang", "word", "id").collect()}
 
-    def parts(entries: list[tuple]) -> Iterator[pa.RecordBatch]:
-        high, low, counts = merge(*map(np.concatenate, zip(*entries)))
+    def parts(high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         part = (high >> np.uint64(HALF_BITS - part_bits)).astype(np.int64)
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
         rows = [{"part": int(part[i])} | write_filter(high[i:j], low[i:j], counts[i:j], part_bits) for i, j in zip(edges[:-1], edges[1:])]
@@ -199,10 +208,10 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int, hashed: int = H
             if sum(len(e[0]) for e in entries) >= FILTER_ENTRIES:
                 entries = [merge(*map(np.concatenate, zip(*entries)))]
                 if len(entries[0][0]) >= FILTER_ENTRIES // 2:
-                    yield from parts(entries)
+                    yield from parts(*entries[0])
                     entries = []
         if entries:
-            yield from parts(entries)
+            yield from parts(*merge(*map(np.concatenate, zip(*entries))))
 
     def combine(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()

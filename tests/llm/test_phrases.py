@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from solwind.llm.phrase_mining import mine_phrases, pack_ids, permute, read_filter, restore, unpack_ids, write_filter
+from solwind.llm.phrase_mining import merge, mine_phrases, pack_ids, permute, read_filter, restore, unpack_ids, write_filter
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -57,3 +57,13 @@ def test_filters_give_back_every_key_and_count():
         counts = counts.astype(np.uint64)
         back = read_filter(int(part[0]), bits, write_filter(high[at], low[at], counts[at], bits))
         assert all((a == b).all() for a, b in zip(back, (high[at], low[at], counts[at])))
+
+
+def test_merged_filters_add_up_equal_keys():
+    random = np.random.default_rng(6)
+    keys = random.integers(0, 5, (2, 400)).astype(np.uint64)  # few values, so that halves clash in every way
+    high, low, counts = merge(*keys, np.ones(400, np.uint64))
+    expected = Counter(zip(*keys.tolist()))
+    assert dict(zip(zip(high.tolist(), low.tolist()), counts.tolist())) == expected
+    assert sorted(zip(high.tolist(), low.tolist())) == list(zip(high.tolist(), low.tolist()))
+    assert all(len(part) == 0 for part in merge(*np.zeros((3, 0), np.uint64)))
