@@ -28,7 +28,7 @@ HASHED = 1 << (ID_BITS - 1)
 HALF_BITS = 63
 HALF = np.uint64((1 << HALF_BITS) - 1)
 #: Entries that a task holds before it hands its filter on, and tokens that one part of the merged filter stands for.
-FILTER_ENTRIES, PART_TOKENS = 1 << 19, 1 << 19
+FILTER_ENTRIES, PART_TOKENS = 1 << 18, 1 << 19
 
 SPACE, BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -152,7 +152,7 @@ def word_counts(docs: DataFrame, hashed: int = HASHED) -> DataFrame:
     """Every word of every language: lang, word, id and n, its number of occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 19):
             words, rows, _ = split_words(batch.column("text"))
             langs = batch.column("lang").dictionary_encode()
             pairs, counts = np.unique(words.indices.to_numpy().astype(np.int64) * len(langs.dictionary)
@@ -188,7 +188,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int, hashed: int = H
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries: list[tuple] = []
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 19):
             words, rows, joined = split_words(batch.column("text"))
             if len(rows) < 2:
                 continue
