@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from solwind.functions.expressions import target_label
 from solwind.operators import detection_metrics as dm
+from solwind.operators import energy as en
 from solwind.operators import episodes as ep
 from solwind.operators import faults as flt
 from solwind.operators import features as fx
@@ -40,6 +41,7 @@ from solwind.session import cut_lineage, scratch_path
 from solwind.sources import corrections as corr
 from solwind.sources import feature_table as ft
 from solwind.sources import model_store as ms
+from solwind.sources import recovery as rec
 from solwind.sources.ingest import (CLEAN_READINGS_SQL, SCAN_READINGS_BODY, normalise_readings, read_clean,
                                     run_ingest, with_clean)
 from solwind.sources.tables import input_version, read_clean_table, read_splits, read_table, write_readings, write_splits
@@ -89,6 +91,13 @@ def refresh_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.read_feature_table(spark, folder).select(*fx.SENSOR_FEATURE_COLUMNS)
 
 
+def recover_quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, then add the quarantined readings whose site and hour can be
+    told to the stored clean table; they are returned."""
+    folder = scratch_path(spark, "recovery")
+    return rec.recover_into_table(spark, tables_dir, run_ingest(spark, tables_dir, folder).clean_path, folder)
+
+
 def scan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw feed as delivered, read with its declared schema; ids
     normalised and NaN as null, every row kept."""
@@ -154,6 +163,18 @@ def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ep.fault_episodes(_clean(spark, tables_dir))
 
 
+def complete_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly energy per site, with faulty and missing hours estimated from
+    the weather."""
+    return en.complete_energy(_clean(spark, tables_dir), read_table(spark, tables_dir, "weather"), read_table(spark, tables_dir, "sites"))
+
+
+def energy_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plant's monthly energy as it stood on later reporting dates, while
+    late, revised and corrected deliveries came in."""
+    return en.energy_restatement(*(read_table(spark, tables_dir, t) for t in ("readings", "reading_corrections", "sites")))
+
+
 def feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How complete, revised and delayed each site's readings were, by month."""
     return fq.feed_quality(read_table(spark, tables_dir, "readings"), read_table(spark, tables_dir, "sites"))
@@ -692,6 +713,9 @@ REFRESH_FEATURES_SQL = with_clean(fx.SENSOR_FEATURES_BODY.replace("FROM clean",
                                   f"corrected AS ({corr.MERGE_CORRECTIONS_BODY})")
 FAULT_EPISODES_SQL = with_clean(ep.FAULT_EPISODES_SQL)
 FEED_QUALITY_SQL = fq.FEED_QUALITY_SQL
+COMPLETE_ENERGY_SQL = with_clean(en.COMPLETE_ENERGY_BODY, en.SITE_HOURS_CTE)
+ENERGY_RESTATEMENT_SQL = en.ENERGY_RESTATEMENT_SQL
+RECOVER_QUARANTINED_SQL = with_clean(rec.RECOVER_QUARANTINED_BODY)
 LOAD_PROFILE_SQL = with_clean(pf.LOAD_PROFILE_SQL)
 DATASET_MANIFEST_SQL = with_clean(pf.DATASET_MANIFEST_SQL)
 SUMMARY_STATS_SQL = with_clean(pf.SUMMARY_STATS_SQL)
@@ -760,6 +784,9 @@ REFERENCE_SQL = {
     "refresh_features": REFRESH_FEATURES_SQL,
     "fault_episodes": FAULT_EPISODES_SQL,
     "feed_quality": FEED_QUALITY_SQL,
+    "complete_energy": COMPLETE_ENERGY_SQL,
+    "energy_restatement": ENERGY_RESTATEMENT_SQL,
+    "recover_quarantined": RECOVER_QUARANTINED_SQL,
     "forecast_baselines": FORECAST_BASELINES_SQL,
     "load_profile": LOAD_PROFILE_SQL,
     "dataset_manifest": DATASET_MANIFEST_SQL,
