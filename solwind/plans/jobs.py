@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solwind.functions.expressions import target_label
+from solwind.operators import day_ahead as da
 from solwind.operators import detection_metrics as dm
 from solwind.operators import energy as en
 from solwind.operators import episodes as ep
@@ -628,6 +629,18 @@ def next_hour_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.next_hour_forecast(_prep(spark, tables_dir).unscaled, ms.load_forecaster(spark, os.path.join(folder, "cleaned")))
 
 
+def day_ahead_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the day-ahead forecaster per hour ahead, against repeating
+    the day before.  The forecaster is stored with its scaler, and from there
+    forecasts each site's next 24 hours in kW; these are stored beside it."""
+    prep, folder = _prep(spark, tables_dir), scratch_path(spark, "day-ahead")
+    series = cut_lineage(da.site_series(prep.unscaled, prep.scaler))
+    ms.save_day_ahead(spark, da.fit(series), scaler_frame(spark, prep.scaler), folder)
+    weights, scaler = ms.load_day_ahead(spark, folder)
+    da.next_day(series, weights, scaler).write.parquet(os.path.join(folder, "forecasts"))
+    return da.held_out_errors(series, weights)
+
+
 def forecast_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of two naive forecasts on all test windows, the bar that a
     trained forecaster has to beat."""

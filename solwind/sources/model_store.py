@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,18 @@ def load_forecaster(spark: SparkSession, path: str) -> StoredForecaster:
                             spark.read.parquet(os.path.join(path, "site_codes")))
 
 
+def save_day_ahead(spark: SparkSession, weights: np.ndarray, scaler: DataFrame, path: str) -> None:
+    """The weights of the day-ahead models, one row for each hour ahead, and the scaler."""
+    rows = [(h, w.tolist()) for h, w in enumerate(weights, 1)]
+    spark.createDataFrame(rows, "horizon_h int, weights array<array<double>>").write.mode("overwrite").parquet(os.path.join(path, "weights"))
+    save_scaler(scaler, os.path.join(path, "scaler"))
+
+
+def load_day_ahead(spark: SparkSession, path: str) -> tuple[np.ndarray, dict]:
+    rows = spark.read.parquet(os.path.join(path, "weights")).orderBy("horizon_h").collect()
+    return np.array([r["weights"] for r in rows]), load_scaler(spark, os.path.join(path, "scaler"))
+
+
 def stored_items(spark: SparkSession, scaler_path: str, detector_path: str, weights_path: str) -> DataFrame:
     """Everything stored, one row per item: kind, name, n_values, values."""
     def item(kind, name, values):
