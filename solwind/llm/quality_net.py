@@ -20,8 +20,7 @@ from solwind.llm.samples import labelled_sample
 from solwind.llm.text_arrays import flat_bytes, slices, small_batches
 
 CHUNK, STEP = 256, 224
-HALF = 4  # filters are two halves wide and move by one
-SIZE, FILTERS = 8, 16
+WIDTH, SIZE, FILTERS = 8, 8, 16  # bytes a filter covers, numbers for each byte, filters
 
 
 def chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,23 +42,23 @@ class QualityModel:
     """The network's parameters, and the weights that combine a document's chunk scores."""
 
     bytes: np.ndarray  # 256 x SIZE
-    filters: np.ndarray  # (2 * HALF * SIZE) x FILTERS
+    filters: np.ndarray  # (WIDTH * SIZE) x FILTERS
     bias: np.ndarray
     output: np.ndarray  # FILTERS + 1, the last is the constant
     combine: np.ndarray | None = None
 
-    def pool(self, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in each chunk, and where it was."""
-        halves = self.bytes[part].reshape(-1, HALF * SIZE)
-        sides = halves @ np.hstack(np.vsplit(self.filters, 2))
-        sides = sides.reshape(len(part), CHUNK // HALF, 2 * FILTERS)
-        response = sides[:, :-1, :FILTERS] + sides[:, 1:, FILTERS:]
-        where = response.argmax(axis=1)
-        return np.take_along_axis(response, where[:, None], 1)[:, 0] + self.bias, where
+    def responses(self, part: np.ndarray) -> np.ndarray:
+        """Each filter's response at every byte of each chunk that it fits behind (without the bias)."""
+        flat, n = self.bytes[part].ravel(), part.size
+        out = np.empty((n, FILTERS), np.float32)
+        for start in range(WIDTH):  # windows that don't overlap lie in the flat array as rows of a matrix
+            rows = (n - start) // WIDTH
+            out[start::WIDTH][:rows] = flat[start * SIZE :][: rows * WIDTH * SIZE].reshape(rows, -1) @ self.filters
+        return out.reshape(len(part), CHUNK, FILTERS)[:, : CHUNK - WIDTH + 1]
 
     def chunk_scores(self, part: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.maximum(self.pool(part[i : i + 256])[0], 0) @ self.output[:-1] + self.output[-1]
-                               for i in range(0, len(part), 256)])
+        pooled = np.concatenate([self.responses(part[i : i + 64]).max(axis=1) for i in range(0, len(part), 64)])
+        return np.maximum(pooled + self.bias, 0) @ self.output[:-1] + self.output[-1]
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Per row: mean, lowest and highest chunk score, and 1."""
@@ -88,7 +87,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, rate: float = 0.00
     weight = np.repeat(share / count, count)
     weight = np.minimum(weight / weight.mean(), 20).astype(np.float32)
     model = QualityModel(random.normal(0, 0.5, (256, SIZE)).astype(np.float32),
-                         random.normal(0, 0.15, (2 * HALF * SIZE, FILTERS)).astype(np.float32),
+                         random.normal(0, 0.15, (WIDTH * SIZE, FILTERS)).astype(np.float32),
                          np.zeros(FILTERS, np.float32), np.append(random.normal(0, 0.3, FILTERS), 0).astype(np.float32))
     values = [model.bytes, model.filters, model.bias, model.output]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -97,11 +96,13 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, rate: float = 0.00
         order = random.permutation(len(part))
         for now in np.array_split(order, -(-len(order) // 128)):
             step += 1
-            pooled, where = model.pool(part[now])
+            response = model.responses(part[now])
+            where = response.argmax(axis=1)
+            pooled = np.take_along_axis(response, where[:, None], 1)[:, 0] + model.bias
             active = np.maximum(pooled, 0)
             error = (sigmoid(active @ model.output[:-1] + model.output[-1]) - target[now]) * weight[now] / len(now)
             back = error[:, None] * model.output[:-1] * (pooled > 0)
-            seen = part[now][np.arange(len(now))[:, None, None], HALF * where[:, :, None] + np.arange(2 * HALF)]
+            seen = part[now][np.arange(len(now))[:, None, None], where[:, :, None] + np.arange(WIDTH)]
             to_bytes = np.zeros_like(model.bytes)
             np.add.at(to_bytes, seen.ravel(), (back[:, :, None] * model.filters.T).reshape(-1, SIZE))
             to_filters = np.einsum("nfd,nf->df", model.bytes[seen].reshape(len(now), FILTERS, -1), back)

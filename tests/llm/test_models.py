@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from solwind.llm import suffix_tree
+from solwind.llm import quality_net, suffix_tree
 from solwind.llm.html_text import extract_text, main_text
 from solwind.llm.language_id import identify_languages, train_language_model
 from solwind.llm.quality_net import score_quality, train_quality_model
@@ -165,3 +165,16 @@ def test_no_text_is_lost_after_scripts_and_unclosed_elements():
     start = time.perf_counter()
     assert main_text("<svg>" * 400_000 + f"<p>{text}</p>") == text
     assert time.perf_counter() - start < 20
+
+
+def test_quality_filters_start_at_every_byte():
+    random = np.random.default_rng(3)
+    model = quality_net.QualityModel(random.normal(size=(256, quality_net.SIZE)).astype(np.float32),
+                                     random.normal(size=(quality_net.WIDTH * quality_net.SIZE, quality_net.FILTERS)).astype(np.float32),
+                                     np.zeros(quality_net.FILTERS, np.float32), np.ones(quality_net.FILTERS + 1, np.float32))
+    part = random.integers(0, 256, (3, quality_net.CHUNK), np.uint8)
+    found = model.responses(part)
+    assert found.shape[1] == quality_net.CHUNK - quality_net.WIDTH + 1
+    for chunk in range(3):
+        for at in range(found.shape[1]):
+            assert np.allclose(found[chunk, at], model.bytes[part[chunk, at : at + quality_net.WIDTH]].ravel() @ model.filters, atol=1e-3)
