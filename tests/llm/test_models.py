@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from solwind.llm import quality_net, suffix_tree
+from solwind.llm import quality_net, suffix_tree, vector_search
 from solwind.llm.html_text import extract_text, main_text
 from solwind.llm.language_id import identify_languages, train_language_model
 from solwind.llm.quality_net import score_quality, train_quality_model
@@ -115,6 +115,26 @@ def test_dual_tree_search_equals_brute_force(spread):
     assert sorted(found) == sorted(expected)
 
 
+def test_clustered_search_visits_few_cells_and_equals_brute_force(spark, monkeypatch):
+    for name, size in {"CELL": 40, "DATA_BLOCK": 25, "QUERY_BLOCK": 7}.items():
+        monkeypatch.setattr(vector_search, name, size)
+    asked = []
+    search = vector_search._search
+    monkeypatch.setattr(vector_search, "_search", lambda data, queries, *rest, **kw: asked.append(queries.count()) or search(data, queries, *rest, **kw))
+    random = np.random.default_rng(4)
+    centres = 3 * np.eye(12)
+    data = centres[np.minimum(random.integers(0, 18, 600), 11)] + 0.05 * random.normal(size=(600, 12))  # one cluster holds over a third
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, top_k(vectors, F.col("vec_id") % 10 == 0, k=5).collect()))
+    whole, expected = np.floor(1024 * data), []
+    for i in range(0, 600, 10):
+        score = (whole @ whole[i]).astype(int)
+        best = [j for j in np.argsort(-score, kind="stable") if j != i][:5]
+        expected += [(i, rank, j, score[j]) for rank, j in enumerate(best, 1)]
+    assert found == expected
+    assert asked[0] == 60 and asked[1] < 60 * 4  # of 15 cells
+
+
 def test_search_leaves_out_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [float("nan"), 1.0]), (5, [None, 1.0]),
             (6, []), (7, [0.5, 2.0, 1.0]), (None, [9.0, 9.0]), (8, [-1.0, 0.0])]
