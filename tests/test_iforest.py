@@ -4,12 +4,14 @@ repeatability and a stored round trip."""
 import math
 import os
 import tempfile
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from solwind.operators.iforest import average_path, fit_forest, score_forest
+from solwind.operators.iforest import Forest, average_path, fit_forest, forest_trees, grow_tree, score_forest, score_matrix
 from solwind.sources import model_store as ms
 
 
@@ -70,3 +72,42 @@ def test_stored_forest_scores_the_same(spark):
     after = score_forest(df, loaded.forest).select("timestamp", F.col("anomaly_score").alias("s2"))
     joined = before.join(after, "timestamp").collect()
     assert len(joined) == 200 and all(r["s1"] == r["s2"] for r in joined)
+
+
+class _Nodes:
+    """A node table held in memory."""
+
+    def __init__(self, rows):
+        self.rows = rows
+
+    def toPandas(self):
+        return pd.DataFrame(self.rows, columns=["tree_id", "node_id", "feature", "cut", "left_id", "right_id", "n_rows", "depth"])
+
+
+@pytest.mark.parametrize("sample", [1, 64, 1024])
+def test_scores_equal_walking_each_tree(sample):
+    rng = np.random.default_rng(sample)
+    x = np.round(rng.normal(size=(sample, 5)), 1)  # values often equal a cut's neighbour
+    depth = max(1, math.ceil(math.log2(sample)))
+    rows = [(t, *n) for t in range(6) for n in grow_tree(x, np.arange(5), depth + 3, np.random.default_rng(t))]
+    nodes = {(r[0], r[1]): r for r in rows}
+    tests = np.vstack([x[:40], rng.normal(size=(40, 5)), [[r[3]] * 5 for r in rows if r[2] >= 0][:40] or x[:1], [[np.nan] * 5]])
+
+    def path(tree, row):
+        r = nodes[tree, 0]
+        while r[2] >= 0:
+            r = nodes[tree, r[4] if row[r[2]] < r[3] else r[5]]
+        return r[7] + average_path([r[6]])[0]
+
+    norm = average_path([sample])[0] or 1.0
+    expected = [2 ** (-np.mean([path(t, row) for t in range(6)]) / norm) for row in tests]
+    assert score_matrix(tests, forest_trees(Forest(_Nodes(rows), sample, 5))) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_large_forest_scores_rows_within_microseconds():
+    x = np.random.default_rng(0).normal(size=(20_000, 24))
+    rows = [(t, *n) for t in range(400) for n in grow_tree(x[t * 40:t * 40 + 256], np.arange(24), 8, np.random.default_rng(t))]
+    trees = forest_trees(Forest(_Nodes(rows), 256, 24))
+    started = time.process_time()
+    score_matrix(x, trees)
+    assert time.process_time() - started < 20_000 * 80e-6  # following each row down takes 150 microseconds or more
