@@ -1,6 +1,8 @@
 """Distributed global order against brute force: running counts, exact
 quantiles and the hash-bounded sample."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from solwind.functions.expressions import hash_order_key
 from solwind.operators.ordering import (global_prefix, global_running_sums, grouped_exact_quantiles,
                                         smallest_by_hash)
+from solwind.operators.splits import positional_split
 
 
 def test_global_prefix_counts_rows_before(spark):
@@ -42,3 +45,16 @@ def test_hash_bounded_sample_equals_the_exact_smallest(spark):
     got = sorted(r["id"] for r in smallest_by_hash(df, 50, F.col("d"), ["id"]).collect())
     exact = sorted(r["id"] for r in df.orderBy("d", "id").limit(50).collect())
     assert got == exact
+
+
+def test_positional_split_labels_rows_by_position_without_sorting_them(spark, capsys):
+    base = dt.datetime(2024, 1, 31, 20)
+    keys = [(site, base + dt.timedelta(hours=h)) for site, n in (("C", 31), ("A", 40), ("B", 19)) for h in range(n)]
+    df = spark.createDataFrame(keys, "location_id string, timestamp timestamp_ntz")
+    split = positional_split(df.repartition(3))
+    labels = {tuple(r)[:2]: r["split"] for r in split.collect()}
+    assert [labels[k] for k in sorted(keys)] == ["train"] * 62 + ["val"] * 14 + ["test"] * 14
+    split.explain()
+    assert "Window" not in capsys.readouterr().out  # it would move and sort the whole table
+    assert positional_split(df.limit(0)).count() == 0
+    assert [r["split"] for r in positional_split(df.limit(1)).collect()] == ["test"]
