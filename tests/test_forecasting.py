@@ -179,6 +179,22 @@ def test_blocks_hold_every_whole_window_once(spark):
     assert sorted(got) == sorted(e for e in expected if None not in e[1])
 
 
+def test_forecasts_from_blocks_equal_those_of_built_windows(spark):
+    panel = _panel(spark)
+    params = lstm.init_params(1, 4, 3, seed=2)
+    params = {k: v * 10 for k, v in params.items()}
+    blocks = sq.series_blocks(sq.numbered_steps(panel, features=["f1"]), history=3, rows=4)
+    built = sq.sequence_windows(panel, features=["f1"], history=3).withColumn("x_flat", F.flatten("x"))
+
+    def rows(forecasts):
+        return sorted(tuple(r) for r in forecasts.collect())
+
+    got, expected = rows(lstm.predict_series(blocks, params, 3, 1)), rows(lstm.predict(built, params, 3, 1))
+    assert [r[:4] for r in got] == [r[:4] for r in expected] and len(got) == 3 * built.count()
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in expected], abs=1e-9)
+    assert "x_flat" not in blocks.columns and lstm.predict_series(blocks.limit(0), params, 3, 1).count() == 0
+
+
 def test_pool_keeps_every_window(spark):
     chunks = [(np.arange(i, i + 7)[:, None], np.arange(i, i + 7)) for i in range(0, 700, 7)]
     out = [y for _, y in lstm.shuffled(iter(chunks), np.random.default_rng(1), pool=50)]
