@@ -67,3 +67,8 @@ def test_scoring_is_the_only_python_stage(spark, small_dir):
         pytest.skip("no tables")
     plan = _plan(jobs.iforest_score(spark, small_dir))
     assert "MapInPandas" in plan
+
+
+def test_rolling_means_need_no_decimals(spark, small_dir):
+    # Decimal division took most of the time of the processed table's features.
+    assert "decimal" not in _explain(jobs.rolling_features(spark, small_dir))

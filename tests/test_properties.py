@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from solwind.operators import timeseries as ts
-from solwind.schema import READING_COLUMNS
+from solwind.schema import KEYS, READING_COLUMNS
 
 T0 = dt.datetime(2024, 2, 1)
 SCHEMA = ("timestamp timestamp_ntz, location_id string, latitude double, solar_capacity_kw bigint, "
@@ -70,3 +70,12 @@ def test_results_ignore_partitioning_and_order(spark, a, b, parts):
         return sorted((tuple(r) for r in out.select(*READING_COLUMNS, "is_inserted", *ts.sensor_rolling_columns())
                        .collect()), key=repr)
     assert run(panel) == run(shuffled)
+
+
+@SLOW
+@given(a=series, b=series)
+def test_running_totals_give_the_means_of_frames(spark, a, b):
+    panel = _panel(spark, {"A": a, "B": b})
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*KEYS, *ts.rolling_columns()).collect()), key=repr)
+    assert rows(ts.rolling_features(panel)) == rows(panel.withColumns(ts.rolling_columns()))
