@@ -43,6 +43,15 @@ def test_gradients_match_finite_differences():
             assert (a - b) / 2e-6 == pytest.approx(g[k][i], rel=1e-4, abs=1e-7)
 
 
+def test_clamped_gates_pass_no_gradient():
+    p = lstm.init_params(2, 3, 1, seed=1)
+    p["b"][:3] = 20.0   # input gates beyond the clamp
+    x = np.ones((4, 5, 2))
+    pred, cache = lstm.forward(p, x)
+    g = lstm.backward(p, x, cache, np.ones_like(pred))
+    assert not g["b"][:3].any() and g["b"][3:].all()
+
+
 def test_clipping_is_per_tensor():
     g = lstm.clip_per_tensor({"a": np.array([30.0, 40.0]), "b": np.array([0.3, 0.4])})
     assert np.allclose(g["a"], [3.0, 4.0]) and np.allclose(g["b"], [0.3, 0.4])
