@@ -1,6 +1,7 @@
 """The stored features after corrections equal features built anew from the corrected readings."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,7 +10,7 @@ from solwind.operators import features as fx
 from solwind.operators.refresh import rows_to_refresh
 from solwind.plans import jobs
 from solwind.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_SCHEMA
-from solwind.session import scratch_path
+from solwind.session import checkpoint_dir, scratch_path
 from solwind.sources import feature_table as ft
 from solwind.sources.tables import read_clean_table, write_clean_table
 
@@ -62,3 +63,10 @@ def test_features_follow_from_the_readings_shown(spark, small_dir):
     assert table.count() == table.select("location_id", "timestamp").distinct().count()
     assert table.exceptAll(fx.sensor_features(table.drop(*fx.SENSOR_FEATURE_COLUMNS[13:])).select(table.columns)).filter(
         F.col("location_id").isNotNull()).count() == 0
+
+
+def test_merge_and_refresh_leave_no_staged_copies(spark, small_dir):
+    before = set(os.listdir(checkpoint_dir(spark)))
+    assert jobs.refresh_features(spark, small_dir).count() > 0
+    left = set(os.listdir(checkpoint_dir(spark))) - before
+    assert left and not [name for name in left if "staging" in name]
