@@ -8,6 +8,7 @@ import pytest
 
 from solwind.operators import profile as pf
 from solwind.plans import jobs
+from solwind.plans import preprocess as pp
 from solwind.sources.ingest import read_clean
 
 
@@ -69,6 +70,12 @@ def test_scoring_is_the_only_python_stage(spark, small_dir):
     assert "MapInPandas" in plan
 
 
+def test_preprocessed_features_need_few_windows(spark, small_dir):
+    # Each further window copies the wide row: one numbers the rows, the rest fill gaps.
+    plan = _plan(pp.engineered(read_clean(spark, small_dir)))
+    assert "MapInArrow" in plan and "stddev_samp" not in plan
+
+
 def test_rolling_means_need_no_decimals(spark, small_dir):
     # Decimal division took most of the time of the processed table's features.
     assert "decimal" not in _explain(jobs.rolling_features(spark, small_dir))

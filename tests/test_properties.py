@@ -79,3 +79,24 @@ def test_running_totals_give_the_means_of_frames(spark, a, b):
     def rows(df):
         return sorted((tuple(r) for r in df.select(*KEYS, *ts.rolling_columns()).collect()), key=repr)
     assert rows(ts.rolling_features(panel)) == rows(panel.withColumns(ts.rolling_columns()))
+
+
+def test_features_of_whole_batches_equal_window_functions(spark):
+    # More rows than the longest lag, so that sites span several batches.
+    sites = {s: [(1 + i % 7 // 6, None if i % 11 == 3 else (i * k) % 97 + i % 4 / 100) for i in range(n)]
+             for s, n, k in (("A", 70, 31), ("B", 1, 1), ("C", 55, 17))}
+    panel = _panel(spark, sites)
+    names = [*KEYS, *ts.lag_columns(), *ts.rolling_columns()]
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*names).collect()), key=repr)
+    expected = rows(panel.withColumns(ts.lag_columns()).withColumns(ts.rolling_columns()))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for batch in ("13", "60"):
+            spark.conf.set(size, batch)
+            found = ts.trailing_features(panel)
+            assert found.columns == [*panel.columns, *ts.lag_columns(), *ts.rolling_columns()]
+            assert rows(found) == expected
+    finally:
+        spark.conf.set(size, before)
