@@ -70,6 +70,11 @@ def test_scoring_is_the_only_python_stage(spark, small_dir):
     assert "MapInPandas" in plan
 
 
+def test_scoring_reads_saved_clean_readings(spark, small_dir):
+    # Picking the latest delivery of each hour anew is a shuffle of the whole feed.
+    assert "received_at" not in _plan(jobs.iforest_score(spark, small_dir))
+
+
 def test_preprocessed_features_need_few_windows(spark, small_dir):
     # Each further window copies the wide row: one numbers the rows, the rest fill gaps.
     plan = _plan(pp.engineered(read_clean(spark, small_dir)))
